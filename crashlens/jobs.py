@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
+from crashlens.plans import breakdowns as B
+from crashlens.plans import questions as Q
+from crashlens.plans import versions as V
+from crashlens.schema import ALL_CRASH_TABLES
+from crashlens.session import run_folder
 from crashlens.sources.tables import CrashDataset
 
 
@@ -79,3 +84,138 @@ def speeding_makes(spark: SparkSession, root: str) -> DataFrame:
 def body_style_ethnicity_counts(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     return A.body_style_ethnicity_counts(d.units, d.persons)
+
+
+# --- breakdowns ----------------------------------------------------------------------------
+
+
+def casualties_by_make(spark: SparkSession, root: str) -> DataFrame:
+    return B.casualties_by_make(_data(spark, root).units)
+
+
+def top_makes_per_state(spark: SparkSession, root: str) -> DataFrame:
+    return B.top_makes_per_state(_data(spark, root).units)
+
+
+def makes_frequent_not_injurious(spark: SparkSession, root: str) -> DataFrame:
+    return B.makes_frequent_not_injurious(_data(spark, root).units)
+
+
+def state_code_parse(spark: SparkSession, root: str) -> DataFrame:
+    return B.state_code_parse(_data(spark, root).units)
+
+
+def charge_text_counts(spark: SparkSession, root: str) -> DataFrame:
+    return B.charge_text_counts(_data(spark, root).charges)
+
+
+def damaged_property_counts(spark: SparkSession, root: str) -> DataFrame:
+    return B.damaged_property_counts(_data(spark, root).damages)
+
+
+def speeding_charge_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return B.speeding_charge_share_by_state(d.charges, d.persons)
+
+
+def licence_condition_counts(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return B.licence_condition_counts(d.endorsements, d.restrictions)
+
+
+def alcohol_fatality_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return B.alcohol_fatality_by_age_band(d.persons, d.units)
+
+
+def crash_summary(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return B.crash_summary(d.units, d.persons, d.charges, d.damages)
+
+
+def unit_driver_pairs(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return B.unit_driver_pairs(d.units, d.persons)
+
+
+def distinct_crashes_per_table(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return B.distinct_crashes_per_table({t: d.table(t) for t in ALL_CRASH_TABLES})
+
+
+def pileup_crashes(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return B.pileup_crashes(d.units, d.persons)
+
+
+def vin_repeat_history(spark: SparkSession, root: str) -> DataFrame:
+    return B.vin_repeat_history(_data(spark, root).units)
+
+
+# --- the questions as worded -----------------------------------------------------------------
+
+
+def males_killed_crashes(spark: SparkSession, root: str) -> DataFrame:
+    return Q.males_killed_crashes(_data(spark, root).persons)
+
+
+def two_wheeler_crashes(spark: SparkSession, root: str) -> DataFrame:
+    return Q.two_wheeler_crashes(_data(spark, root).units)
+
+
+def hit_and_run_licensed_units(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return Q.hit_and_run_licensed_units(d.units, d.persons)
+
+
+def no_female_crash_states(spark: SparkSession, root: str) -> DataFrame:
+    return Q.no_female_crash_states(_data(spark, root).persons)
+
+
+def alcohol_crash_zips(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return Q.alcohol_crash_zips(d.units, d.persons)
+
+
+def no_property_high_damage_crashes(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return Q.no_property_high_damage_crashes(d.damages, d.units)
+
+
+def offence_states_top25(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return Q.offence_states_top25(d.charges, d.units)
+
+
+# --- report versions -----------------------------------------------------------------------
+
+
+def crash_version_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the current-state crash table to a fresh folder and returns it."""
+    path = run_folder(spark, "current_crashes")
+    V.current_crashes(_data(spark, root).crashes).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def monthly_crash_trend(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return V.monthly_crash_trend(d.crashes, d.persons)
+
+
+def county_fatality_counts(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return V.county_fatality_counts(d.crashes, d.persons)
+
+
+def late_report_share(spark: SparkSession, root: str) -> DataFrame:
+    return V.late_report_share(_data(spark, root).crashes)
+
+
+def hit_and_run_by_county(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return V.hit_and_run_by_county(d.crashes, d.units)
+
+
+def unit_facts_by_month_write(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return V.write_unit_facts_by_month(d.units, d.crashes, run_folder(spark, "unit_facts_by_month"))
