@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.operators.components import vin_linked_crash_groups as _vin_groups
 from crashlens.plans import analyses as A
+from crashlens.plans import estimates as E
+from crashlens.plans import quality as QA
 from crashlens.plans import breakdowns as B
 from crashlens.plans import questions as Q
 from crashlens.plans import versions as V
@@ -219,3 +222,46 @@ def hit_and_run_by_county(spark: SparkSession, root: str) -> DataFrame:
 def unit_facts_by_month_write(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     return V.write_unit_facts_by_month(d.units, d.crashes, run_folder(spark, "unit_facts_by_month"))
+
+
+# --- data quality --------------------------------------------------------------------------
+
+
+def code_book_validation(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return QA.code_book_violations({t: d.table(t) for t in QA.CODED_TABLES}, d.code_book)
+
+
+def extract_dedup_write(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return QA.dedup_write({t: d.table(t) for t in ALL_CRASH_TABLES}, run_folder(spark, "dedup"))
+
+
+def extract_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return QA.quarantine({t: d.table(t) for t in QA.ROW_KEYS}, run_folder(spark, "quarantine"))
+
+
+# --- estimates and groups ------------------------------------------------------------------
+
+
+def approx_distinct_crashes_by_make(spark: SparkSession, root: str) -> DataFrame:
+    return E.approx_distinct_crashes_by_make(_data(spark, root).units)
+
+
+def approx_top_alcohol_zips(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return E.approx_top_alcohol_zips(d.units, d.persons)
+
+
+def approx_age_quantiles_by_make(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return E.approx_age_quantiles_by_make(d.persons, d.units)
+
+
+def sampled_casualty_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return E.sampled_casualties_by_make(_data(spark, root).units)
+
+
+def vin_linked_crash_groups(spark: SparkSession, root: str) -> DataFrame:
+    return _vin_groups(_data(spark, root).units)
