@@ -7,6 +7,8 @@ the report job's business (``crashlens.plans.report``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.components import vin_linked_crash_groups as _vin_groups
@@ -16,8 +18,10 @@ from crashlens.plans import quality as QA
 from crashlens.plans import breakdowns as B
 from crashlens.plans import questions as Q
 from crashlens.plans import versions as V
-from crashlens.schema import ALL_CRASH_TABLES
-from crashlens.session import run_folder
+from crashlens.plans.report import run_report
+from crashlens.sources.sinks import roundtrip
+from crashlens.schema import ALL_CRASH_TABLES, EXTRACT_TABLES
+from crashlens.session import run_folder, shared_folder
 from crashlens.sources.tables import CrashDataset
 
 
@@ -265,3 +269,34 @@ def sampled_casualty_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def vin_linked_crash_groups(spark: SparkSession, root: str) -> DataFrame:
     return _vin_groups(_data(spark, root).units)
+
+
+# --- the report job and result files -------------------------------------------------------
+
+
+def _extract(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    d = _data(spark, root)
+    return {t: d.table(t) for t in EXTRACT_TABLES}
+
+
+def crash_report_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the whole report into a fresh folder; returns rows written per analysis."""
+    return run_report(spark, _extract(spark, root), run_folder(spark, "report"), "csv").summary
+
+
+def crash_report_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the report into a folder fixed by the input, finishing what an earlier run left."""
+    tag = hashlib.sha1(root.encode()).hexdigest()[:16]
+    out = f"{shared_folder(spark)}/crashlens/report-resumable/{tag}"
+    return run_report(spark, _extract(spark, root), out, "csv", resume=True).summary
+
+
+def result_sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Writes three results in every format, reads them back and compares."""
+    d = _data(spark, root)
+    results = {
+        "fatal_no_airbag_makes": (A.fatal_no_airbag_makes(d.units, d.persons), True),
+        "non_female_states": (A.non_female_states(d.persons), True),
+        "insured_damage_rows": (A.insured_damage_rows(d.damages, d.units), False),
+    }
+    return roundtrip(results, run_folder(spark, "roundtrip"))

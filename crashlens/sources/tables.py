@@ -17,6 +17,12 @@ from pyspark.sql import types as T
 from crashlens.schema import REQUIRED, SCHEMAS
 
 
+#: CSV ``nullValue`` for reading that no real field holds. The parser then
+#: returns NULL only for an unquoted empty field, while a quoted empty field
+#: (``""``, how Spark writes an empty string) stays an empty string.
+UNQUOTED_EMPTY_ONLY = "\u0000"
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns that the analyses need."""
 
@@ -74,6 +80,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", UNQUOTED_EMPTY_ONLY)
         .csv(path)
     )
     return conform(raw, table)
