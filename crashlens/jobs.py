@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.operators.components import vin_linked_crash_groups as _vin_groups
 from crashlens.plans import analyses as A
@@ -20,6 +22,7 @@ from crashlens.plans import questions as Q
 from crashlens.plans import versions as V
 from crashlens.plans.report import run_report
 from crashlens.sources.sinks import roundtrip
+from crashlens.streaming import feeds
 from crashlens.schema import ALL_CRASH_TABLES, EXTRACT_TABLES
 from crashlens.session import run_folder, shared_folder
 from crashlens.sources.tables import CrashDataset
@@ -300,3 +303,62 @@ def result_sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
         "insured_damage_rows": (A.insured_damage_rows(d.damages, d.units), False),
     }
     return roundtrip(results, run_folder(spark, "roundtrip"))
+
+
+# --- streaming ---------------------------------------------------------------------------------
+#
+# Each streaming job treats the table's Parquet data as its feed, processes
+# everything available, stops, and returns what its output holds.
+
+
+def _feed(root: str, table: str) -> dict:
+    return {"feed": root, "file_pattern": f"{table}.parquet"}
+
+
+def stream_two_wheelers(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_two_wheelers")
+    feeds.run_two_wheelers(spark, out=f"{run}/out", checkpoint=f"{run}/checkpoint", **_feed(root, "units")).awaitTermination()
+    return feeds.read_rows(spark, f"{run}/out", "units")
+
+
+def stream_vehicle_color_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_color_counts")
+    feeds.run_color_counts(spark, out=f"{run}/out", checkpoint=f"{run}/checkpoint", **_feed(root, "units")).awaitTermination()
+    return feeds.read_snapshot(spark, f"{run}/out", feeds.COLOR_COUNTS)
+
+
+def stream_crash_upsert(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_crash_upsert")
+    feeds.run_crash_upsert(spark, table=f"{run}/table", checkpoint=f"{run}/checkpoint", **_feed(root, "crashes")).awaitTermination()
+    return feeds.read_current_crashes(spark, f"{run}/table")
+
+
+def stream_daily_crash_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = run_folder(spark, "stream_daily_counts")
+    for query in feeds.run_daily_counts(spark, out=f"{run}/out", checkpoint=f"{run}/checkpoint", **_feed(root, "crashes")):
+        query.awaitTermination()
+    return feeds.read_snapshot(spark, f"{run}/out/current", feeds.DAILY_COUNTS)
+
+
+def stream_speeding_makes(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    run = run_folder(spark, "stream_speeding_makes")
+    feeds.run_speeding_makes(
+        spark, persons=d.persons, units=d.units, out=f"{run}/out", checkpoint=f"{run}/checkpoint",
+        **_feed(root, "charges"),
+    ).awaitTermination()
+    return feeds.read_snapshot(spark, f"{run}/out", feeds.SPEEDING_MAKES).orderBy(
+        F.col("count").desc(), F.col("VEH_MAKE_ID").asc_nulls_last()
+    )
+
+
+def stream_licensed_hit_and_run(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    run = run_folder(spark, "stream_licensed_hit_and_run")
+    feeds.run_licensed_hit_and_run(
+        spark, persons=d.persons, out=f"{run}/out", checkpoint=f"{run}/checkpoint", **_feed(root, "units")
+    ).awaitTermination()
+    try:
+        return spark.read.schema(feeds.FLAGGED_UNITS).parquet(f"{run}/out")
+    except AnalysisException:
+        return spark.createDataFrame([], feeds.FLAGGED_UNITS)

@@ -12,6 +12,7 @@ already keeps one row per crash and partition before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,3 +157,75 @@ SELECT strftime(CRASH_TS AT TIME ZONE 'UTC', '%Y-%m') AS crash_month, COUNT(*) A
 FROM (SELECT DISTINCT ON (CRASH_ID, UNIT_NBR) * FROM units) u JOIN ({CURRENT_CRASHES_SQL}) c USING (CRASH_ID)
 GROUP BY 1
 """
+
+
+# --- a current-state crash table kept up to date by merges ------------------------------------
+#
+# The table lives in a folder of snapshots, ``{table}/version=<n>``, each a
+# complete Parquet copy of the state, plus a small log ``{table}/_log`` with
+# one row per committed snapshot. A merge reads the newest committed
+# snapshot, writes the merged state as the next snapshot and only then
+# appends its number to the log, so a merge stopped half-way leaves the
+# table as it was. The state keeps voided crashes with their version as
+# markers; readers see :func:`visible_crashes`.
+
+
+def _latest_snapshot(spark, table: str, before: int | None = None) -> int | None:
+    try:
+        log = spark.read.parquet(f"{table}/_log")
+        if before is not None:
+            log = log.where(F.col("snapshot") < before)
+        row = log.agg(F.max("snapshot").alias("n")).first()
+    except AnalysisException:  # no log yet: the table does not exist
+        return None
+    return None if row is None or row["n"] is None else int(row["n"])
+
+
+def commit_crash_state(spark, table: str, state: DataFrame, snapshot: int) -> None:
+    """Writes ``state`` as snapshot ``snapshot`` and then logs it as committed."""
+    state.write.mode("overwrite").parquet(f"{table}/version={snapshot}")
+    spark.createDataFrame([(snapshot,)], "snapshot int").coalesce(1).write.mode("append").parquet(f"{table}/_log")
+
+
+def read_crash_state(spark, table: str, before: int | None = None) -> DataFrame:
+    """The newest committed state of a crash table (older than snapshot ``before`` if given),
+    voided markers included."""
+    snapshot = _latest_snapshot(spark, table, before)
+    if snapshot is None:
+        raise FileNotFoundError(f"no crash table at {table}")
+    return spark.read.parquet(f"{table}/version={snapshot}")
+
+
+def visible_crashes(state: DataFrame) -> DataFrame:
+    """Crashes of a state whose current version is not voided."""
+    return state.where(F.col("RPT_STATUS") != S.VOIDED)
+
+
+def create_crash_table(spark, table: str, crashes: DataFrame) -> None:
+    """Creates the table from a feed of report versions (highest version per crash, voids kept)."""
+    if _latest_snapshot(spark, table) is not None:
+        raise FileExistsError(f"crash table {table} exists; merge into it instead")
+    commit_crash_state(spark, table, latest_versions(crashes), 0)
+
+
+def merged_state(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """The state after applying ``batch``: a crash takes an incoming version only when it is
+    higher than the one held, so repeated or late lower versions change nothing."""
+    incoming = latest_versions(batch).withColumn("_incoming", F.lit(1))
+    held = state.select(*batch.columns).withColumn("_incoming", F.lit(0))
+    w = Window.partitionBy("CRASH_ID").orderBy(F.col("REPORT_VERSION").desc(), F.col("_incoming").asc())
+    both = held.unionByName(incoming)
+    return both.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos", "_incoming")
+
+
+def merge_crash_versions(spark, table: str, batch: DataFrame) -> DataFrame:
+    """Merges a batch of report versions into the table in one step; returns the visible state.
+
+    Merging the same batch again leaves the content unchanged.
+    """
+    snapshot = _latest_snapshot(spark, table)
+    if snapshot is None:
+        raise FileNotFoundError(f"no crash table at {table}")
+    state = spark.read.parquet(f"{table}/version={snapshot}")
+    commit_crash_state(spark, table, merged_state(state, batch), snapshot + 1)
+    return visible_crashes(read_crash_state(spark, table))
