@@ -21,6 +21,7 @@ from crashlens.plans import breakdowns as B
 from crashlens.plans import questions as Q
 from crashlens.plans import versions as V
 from crashlens.plans.report import run_report
+from crashlens.plans.risk_models import fatality_risk, injury_risk
 from crashlens.sources.sinks import roundtrip
 from crashlens.streaming import feeds
 from crashlens.schema import ALL_CRASH_TABLES, EXTRACT_TABLES
@@ -362,3 +363,16 @@ def stream_licensed_hit_and_run(spark: SparkSession, root: str) -> DataFrame:
         return spark.read.schema(feeds.FLAGGED_UNITS).parquet(f"{run}/out")
     except AnalysisException:
         return spark.createDataFrame([], feeds.FLAGGED_UNITS)
+
+
+# --- risk models ---------------------------------------------------------------------------------
+
+
+def fatality_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return fatality_risk(d.persons, d.units)
+
+
+def injury_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return injury_risk(d.persons, d.units)
