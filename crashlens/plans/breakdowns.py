@@ -23,14 +23,26 @@ UNIT_KEY = ("CRASH_ID", "UNIT_NBR")
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 
 
-def distinct_units(units: DataFrame) -> DataFrame:
-    """One row per unit (crash and unit number)."""
-    return units.dropDuplicates(list(UNIT_KEY))
+def distinct_units(units: DataFrame, *cols: str) -> DataFrame:
+    """One row per unit (crash and unit number) with the key and ``cols`` (all columns if none).
 
+    Rows sharing a unit key are copies, so the distinct projected rows are
+    one per unit. ``distinct`` on the projection is a hash aggregation with
+    a map-side step; de-duplicating by key alone would keep the other
+    columns with a sort-based ``first`` aggregate instead.
+    """
+    return _distinct_on(units, UNIT_KEY, cols)
+
+
+def distinct_persons(persons: DataFrame, *cols: str) -> DataFrame:
+    """One row per person (crash, unit and person number) with the key and ``cols``."""
+    return _distinct_on(persons, PERSON_KEY, cols)
 
-def distinct_persons(persons: DataFrame) -> DataFrame:
-    """One row per person (crash, unit and person number)."""
-    return persons.dropDuplicates(list(PERSON_KEY))
+
+def _distinct_on(df: DataFrame, key: tuple[str, ...], cols: tuple[str, ...]) -> DataFrame:
+    if not cols:
+        return df.distinct()
+    return df.select(*key, *[c for c in cols if c not in key]).distinct()
 
 
 # --- makes and states --------------------------------------------------------------------
@@ -147,7 +159,7 @@ def _is_speeding(col: str = "CHARGE", needle: str = "SPEED"):
 def speeding_charge_share_by_state(charges: DataFrame, persons: DataFrame) -> DataFrame:
     """Share of speeding-related charges per driver licence state of the charged person."""
     charged = charges.where(F.col("CHARGE").isNotNull()).distinct()
-    people = distinct_persons(persons).select(*PERSON_KEY, "DRVR_LIC_STATE_ID")
+    people = distinct_persons(persons, "DRVR_LIC_STATE_ID")
     joined = charged.join(people, list(PERSON_KEY))
     return (
         joined.groupBy("DRVR_LIC_STATE_ID")
@@ -197,8 +209,8 @@ FROM restrictions WHERE DRVR_LIC_RESTRIC_ID IS NOT NULL GROUP BY 2
 
 def alcohol_fatality_by_age_band(persons: DataFrame, units: DataFrame, max_age: int = 110) -> DataFrame:
     """Fatality rate of persons by ten-year age band and alcohol involvement."""
-    people = distinct_persons(persons).select(*UNIT_KEY, "PRSN_AGE", "PRSN_ALC_RSLT_ID", "PRSN_INJRY_SEV_ID")
-    vehicles = distinct_units(units).select(
+    people = distinct_persons(persons, "PRSN_AGE", "PRSN_ALC_RSLT_ID", "PRSN_INJRY_SEV_ID")
+    vehicles = distinct_units(units, "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID").select(
         *UNIT_KEY,
         contains_in_any(["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"], "ALCOHOL").alias("_unit_alcohol"),
     )
@@ -238,12 +250,12 @@ def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, dama
     Each table is aggregated per crash on its own; the four aggregates are
     all hash-partitioned on ``CRASH_ID`` and meet without another shuffle.
     """
-    u = distinct_units(units).groupBy("CRASH_ID").agg(
+    u = distinct_units(units, "DEATH_CNT", "VEH_HNR_FL").groupBy("CRASH_ID").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum(F.coalesce(F.col("DEATH_CNT").cast("long"), F.lit(0))).alias("unit_deaths"),
         F.max(F.coalesce(F.col("VEH_HNR_FL") == S.HIT_AND_RUN_FLAG, F.lit(False))).alias("hit_and_run"),
     )
-    p = distinct_persons(persons).groupBy("CRASH_ID").agg(
+    p = distinct_persons(persons, "PRSN_INJRY_SEV_ID").groupBy("CRASH_ID").agg(
         F.count(F.lit(1)).alias("persons"),
         F.count(F.when(F.col("PRSN_INJRY_SEV_ID") == S.KILLED, 1)).alias("persons_killed"),
     )
@@ -292,10 +304,8 @@ LEFT JOIN d ON d.CRASH_ID = coalesce(u.CRASH_ID, p.CRASH_ID)
 
 def unit_driver_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Each vehicle with its own primary persons; vehicles without a person keep one row."""
-    u = distinct_units(units).select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_HNR_FL")
-    p = distinct_persons(persons).select(
-        *PERSON_KEY, "PRSN_INJRY_SEV_ID", "PRSN_GNDR_ID", "DRVR_LIC_TYPE_ID"
-    )
+    u = distinct_units(units, "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_HNR_FL")
+    p = distinct_persons(persons, "PRSN_INJRY_SEV_ID", "PRSN_GNDR_ID", "DRVR_LIC_TYPE_ID")
     return u.join(p, list(UNIT_KEY), "left")
 
 

@@ -51,8 +51,8 @@ def approx_age_quantiles_by_make(persons: DataFrame, units: DataFrame, accuracy:
     A person belongs to the unit with the same crash and unit number; the
     quantile rank error is at most ``1 / accuracy`` of the group size.
     """
-    people = distinct_persons(persons).where(F.col("PRSN_AGE").isNotNull()).select(*UNIT_KEY, "PRSN_AGE")
-    makes = distinct_units(units).select(*UNIT_KEY, "VEH_MAKE_ID")
+    people = distinct_persons(persons, "PRSN_AGE").where(F.col("PRSN_AGE").isNotNull()).select(*UNIT_KEY, "PRSN_AGE")
+    makes = distinct_units(units, "VEH_MAKE_ID")
     joined = people.join(makes, list(UNIT_KEY))
     return joined.groupBy("VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("persons"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crashlens import schema as S
 from crashlens.functions.predicates import WHITE_SPACE_CLASS, contains_in_any, damage_level
 from crashlens.operators.ranking import sort_ranked, top_k
-from crashlens.plans.breakdowns import PERSON_KEY, UNIT_KEY
+from crashlens.plans.breakdowns import PERSON_KEY, UNIT_KEY, distinct_units
 
 
 def males_killed_crashes(persons: DataFrame, more_than: int = 2) -> DataFrame:
@@ -129,7 +129,7 @@ WHERE FIN_RESP_TYPE_ID LIKE '%INSURANCE%'
 def offence_states_top25(charges: DataFrame, units: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` vehicle licence states with the most distinct charges against people in their vehicles."""
     charged = charges.where(F.col("CHARGE").isNotNull()).distinct().select(*UNIT_KEY)
-    vehicles = units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").dropDuplicates(list(UNIT_KEY))
+    vehicles = distinct_units(units, "VEH_LIC_STATE_ID")
     counts = charged.join(vehicles, list(UNIT_KEY)).groupBy("VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("offences"))
     return top_k(counts, "offences", "VEH_LIC_STATE_ID", k)
 

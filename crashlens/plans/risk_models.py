@@ -40,9 +40,8 @@ MISSING = "<NULL>"
 
 def person_vehicle_rows(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Each distinct person with its own unit's attributes (NULL when the unit is absent)."""
-    people = distinct_persons(persons).select(*PERSON_KEY, "PRSN_INJRY_SEV_ID", *PERSON_CODES, "PRSN_AGE",
-                                             "PRSN_BAC_TEST_RSLT")
-    vehicles = distinct_units(units).select(*UNIT_KEY, *UNIT_CODES, "VEH_MOD_YEAR")
+    people = distinct_persons(persons, "PRSN_INJRY_SEV_ID", *PERSON_CODES, "PRSN_AGE", "PRSN_BAC_TEST_RSLT")
+    vehicles = distinct_units(units, *UNIT_CODES, "VEH_MOD_YEAR")
     return people.join(vehicles, list(UNIT_KEY), "left")
 
 
@@ -93,7 +92,10 @@ def _risk(persons: DataFrame, units: DataFrame, positive: Column, negative: Colu
     labelled = _features(rows.where(positive | negative)).withColumn("label", positive.cast("double"))
     train = labelled.where(~held_out())
     test = labelled.where(held_out())
-    model: PipelineModel = risk_pipeline().fit(train)
+    fitted: PipelineModel = risk_pipeline().fit(train)
+    # Score with a copy of the fitted regression: the copy drops the training
+    # summary, which holds the session and would otherwise be shipped to tasks.
+    model = PipelineModel(stages=fitted.stages[:-1] + [fitted.stages[-1].copy()])
     scored = model.transform(test)
     return scored.select(
         *PERSON_KEY, vector_to_array("probability").getItem(1).alias(out)

@@ -90,7 +90,7 @@ FROM cur LEFT JOIN k USING (CRASH_ID) GROUP BY RPT_CNTY_ID
 
 def late_report_share(crashes: DataFrame, days: int = 30) -> DataFrame:
     """Per crash month, the share of first reports loaded more than ``days`` days after the crash."""
-    first = crashes.where(F.col("REPORT_VERSION") == 1).dropDuplicates(["CRASH_ID"])
+    first = crashes.where(F.col("REPORT_VERSION") == 1).select("CRASH_ID", "CRASH_TS", "LOAD_TS").distinct()
     lateness = F.unix_micros("LOAD_TS") - F.unix_micros("CRASH_TS")
     late = lateness > F.lit(days * 86_400 * 1_000_000)
     return (

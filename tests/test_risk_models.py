@@ -46,3 +46,11 @@ def test_risk_model_scores_held_out_persons(spark, data_dir, job, col, positive,
     labels = merged.PRSN_INJRY_SEV_ID.isin(positive).astype(int)
     assert labels.sum() >= min_pos
     assert _auc(merged[col], labels) >= bar
+
+
+def test_model_scores_after_an_observed_write(spark, data_dir, tmp_path):
+    from crashlens.sources.sinks import write_result
+
+    write_result(spark.range(3), str(tmp_path / "observed"), "parquet")
+    scored = jobs.injury_risk_model(spark, f"{data_dir}/sf0.01")
+    assert scored.count() == len(_truth(f"{data_dir}/sf0.01"))
