@@ -24,11 +24,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.sources.sinks import write_result
@@ -85,13 +85,22 @@ def _read_json_rows(spark: SparkSession, path: str) -> list:
         return []
 
 
-def _answer_of(spark: SparkSession, analysis: Analysis, path: str, fmt: str, rows: int, out_root: str) -> object:
+def _answer_of(
+    spark: SparkSession,
+    analysis: Analysis,
+    path: str,
+    fmt: str,
+    rows: int,
+    out_root: str,
+    tables: dict[str, DataFrame],
+) -> object:
     if analysis.answer == "count":
         return rows
     if analysis.answer == "crash_ids":
+        # The distinct crashes follow from two semi-joins on crash IDs; reading
+        # the written pairs back would re-parse the largest output of the report.
         ids_path = f"{out_root}/insured_damage_crashes"
-        written = spark.read.format(fmt).option("header", "true").load(path)
-        n = write_result(written.select(F.col("CRASH_ID").cast("long")).distinct(), ids_path, fmt)
+        n = write_result(A.insured_damage_crashes(tables["damages"], tables["units"]), ids_path, fmt)
         return {"count": n, "crash_ids_path": ids_path}
     # Ranked results are single small files in rank order.
     written = spark.read.format(fmt).option("header", "true").load(path).collect()
@@ -110,8 +119,15 @@ def run_report(
     fmt: str = "csv",
     resume: bool = False,
     only: Sequence[str] | None = None,
+    concurrency: int = 4,
 ) -> ReportResult:
-    """Computes and writes the ten analyses (or those named in ``only``) under ``out_root``."""
+    """Computes and writes the ten analyses (or those named in ``only``) under ``out_root``.
+
+    The analyses are independent, so up to ``concurrency`` of them are
+    submitted at once from separate threads; Spark's scheduler interleaves
+    their jobs, which keeps executors busy while one analysis waits on a
+    small final stage.
+    """
     out_root = out_root.rstrip("/")
     chosen = [a for a in ANALYSES if only is None or a.name in only]
     unknown = set(only or ()) - set(ANALYSIS_NAMES)
@@ -130,29 +146,28 @@ def run_report(
             "overwrite"
         ).json(run_path)
 
-    counts: list[tuple[str, int]] = []
-    answers: dict[str, object] = {}
-    skipped = []
-    for analysis in chosen:
+    def run_one(analysis: Analysis) -> tuple[int, object, bool]:
         marker = _marker_path(out_root, analysis.name)
         done = [r for r in _read_json_rows(spark, marker) if r["run_id"] == run_id] if resume else []
         if done:
-            counts.append((analysis.name, int(done[0]["rows"])))
-            answers[analysis.name] = json.loads(done[0]["answer"])
-            skipped.append(analysis.name)
-            continue
+            return int(done[0]["rows"]), json.loads(done[0]["answer"]), True
         path = f"{out_root}/{analysis.name}"
         rows = write_result(analysis.compute(tables), path, fmt, ranked=analysis.ranked)
-        answer = _answer_of(spark, analysis, path, fmt, rows, out_root)
+        answer = _answer_of(spark, analysis, path, fmt, rows, out_root, tables)
         spark.createDataFrame(
             [(run_id, analysis.name, rows, json.dumps(answer, default=str))],
             "run_id string, analysis string, rows bigint, answer string",
         ).coalesce(1).write.mode("overwrite").json(marker)
-        counts.append((analysis.name, rows))
-        answers[analysis.name] = answer
+        return rows, answer, False
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        outcomes = list(pool.map(run_one, chosen))
 
+    counts = [(a.name, rows) for a, (rows, _, _) in zip(chosen, outcomes)]
+    answers = {a.name: answer for a, (_, answer, _) in zip(chosen, outcomes)}
+    skipped = tuple(a.name for a, (_, _, was_done) in zip(chosen, outcomes) if was_done)
     summary = spark.createDataFrame(counts, "analysis string, row_count bigint")
-    return ReportResult(summary=summary, answers=answers, skipped=tuple(skipped))
+    return ReportResult(summary=summary, answers=answers, skipped=skipped)
 
 
 REPORT_ROW_COUNTS_SQL = f"""
