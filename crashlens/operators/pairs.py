@@ -54,24 +54,28 @@ def combination_count(
     return joined.groupBy(*by).agg(F.sum(weight).alias(name))
 
 
-def repeat_rows(df: DataFrame, times: str, chunk: int = 4096, spread: bool = True) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
     """Emits each row of ``df`` ``times`` times and drops the ``times`` column.
 
-    Rows are first cut into chunks of at most ``chunk`` copies; with
-    ``spread`` the chunks are hash-distributed over the shuffle partitions
-    before they are expanded, so a row to be repeated millions of times is
-    expanded by many tasks.
+    Rows to be repeated at most ``chunk`` times are expanded where they are,
+    with no shuffle. Rows needing more copies (the hot keys) are first cut
+    into chunks of ``chunk`` copies, and the chunks are hash-distributed
+    over the shuffle partitions before they are expanded, so a row to be
+    repeated millions of times is expanded by many tasks. When both branches
+    share an input shuffle, Spark reuses it instead of recomputing it.
     """
     n = F.col(times)
+    copy = F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")
+    few = df.where((n > 0) & (n <= chunk)).withColumn("_copies", n.cast("int"))
+    few = few.select("*", copy).drop("_copies", "_copy", times)
+
     last_chunk = F.floor((n - F.lit(1)) / F.lit(chunk)).cast("long")
-    chunked = (
-        df.where(n > 0)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = (
+        df.where(n > chunk)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
         .withColumn("_copies", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk)).cast("int"))
+        .repartition(parts, *[F.col(c) for c in df.columns if c != times], F.col("_chunk"))
     )
-    if spread:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        chunked = chunked.repartition(parts, *[F.col(c) for c in df.columns if c != times], F.col("_chunk"))
-    return chunked.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).drop(
-        "_chunk", "_copies", "_copy", times
-    )
+    many = many.select("*", copy).drop("_chunk", "_copies", "_copy", times)
+    return few.unionByName(many)

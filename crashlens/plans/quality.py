@@ -155,7 +155,7 @@ def quarantine(tables: dict[str, DataFrame], root: str) -> DataFrame:
     results = []
     for name, df in tables.items():
         classified = classify_rows(df, ROW_KEYS[name])
-        expanded = repeat_rows(classified, "copies", spread=False)
+        expanded = repeat_rows(classified, "copies")
         expanded.where(F.col("outcome") == "clean").drop("outcome").write.mode("overwrite").parquet(
             f"{root}/clean/{name}"
         )

@@ -65,3 +65,11 @@ def test_top_vehicle_colors_drop_na(g):
 
 def test_speeding_makes_multiply_triples(g):
     assert pairs(A.speeding_makes(g["charges"], g["persons"], g["units"])) == [("ALFA", 4), ("BRAVO", 4), ("NA", 1)]
+
+
+def test_repeat_rows_splits_large_counts(spark):
+    from crashlens.operators.pairs import repeat_rows
+
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 25)], "k string, n long")
+    got = repeat_rows(df, "n", chunk=4).groupBy("k").count()
+    assert sorted(tuple(r) for r in got.collect()) == [("b", 1), ("c", 7), ("d", 25)]
