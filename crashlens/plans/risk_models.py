@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schema as S
 from crashlens.plans.breakdowns import PERSON_KEY, UNIT_KEY, distinct_persons, distinct_units
+from crashlens.session import run_folder
 
 PERSON_CODES = (
     "PRSN_TYPE_ID", "PRSN_ETHNICITY_ID", "PRSN_GNDR_ID", "PRSN_EJCT_ID", "PRSN_REST_ID", "PRSN_AIRBAG_ID",
@@ -85,7 +86,9 @@ def held_out(col: str = "CRASH_ID") -> Column:
     return F.col(col) % 5 == 0
 
 
-def _risk(persons: DataFrame, units: DataFrame, positive: Column, negative: Column, out: str) -> DataFrame:
+def _risk(
+    persons: DataFrame, units: DataFrame, positive: Column, negative: Column, out: str, model_dir: str | None
+) -> DataFrame:
     rows = person_vehicle_rows(persons, units).where(
         F.col("PRSN_INJRY_SEV_ID").isNotNull() & ~F.col("PRSN_INJRY_SEV_ID").isin(list(S.UNKNOWN_SEVERITIES))
     )
@@ -93,22 +96,28 @@ def _risk(persons: DataFrame, units: DataFrame, positive: Column, negative: Colu
     train = labelled.where(~held_out())
     test = labelled.where(held_out())
     fitted: PipelineModel = risk_pipeline().fit(train)
-    # Score with a copy of the fitted regression: the copy drops the training
-    # summary, which holds the session and would otherwise be shipped to tasks.
-    model = PipelineModel(stages=fitted.stages[:-1] + [fitted.stages[-1].copy()])
-    scored = model.transform(test)
+    # The fitted model is kept in the shared folder and scoring uses the saved
+    # copy. A loaded model has no training summary, which holds the session
+    # and could not be shipped to tasks once the session has observed metrics.
+    path = model_dir or run_folder(persons.sparkSession, f"{out}-model")
+    fitted.write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(test)
     return scored.select(
         *PERSON_KEY, vector_to_array("probability").getItem(1).alias(out)
     )
 
 
-def fatality_risk(persons: DataFrame, units: DataFrame) -> DataFrame:
-    """Probability of being killed for every held-out person with a known severity."""
+def fatality_risk(persons: DataFrame, units: DataFrame, model_dir: str | None = None) -> DataFrame:
+    """Probability of being killed for every held-out person with a known severity.
+
+    The fitted pipeline is saved to ``model_dir`` (a fresh folder under the
+    shared folder when not given).
+    """
     sev = F.col("PRSN_INJRY_SEV_ID")
-    return _risk(persons, units, sev == S.KILLED, sev != S.KILLED, "p_killed")
+    return _risk(persons, units, sev == S.KILLED, sev != S.KILLED, "p_killed", model_dir)
 
 
-def injury_risk(persons: DataFrame, units: DataFrame) -> DataFrame:
+def injury_risk(persons: DataFrame, units: DataFrame, model_dir: str | None = None) -> DataFrame:
     """Probability of being injured or killed for every held-out person, against not injured."""
     sev = F.col("PRSN_INJRY_SEV_ID")
-    return _risk(persons, units, sev.isin(list(S.INJURED_OR_KILLED)), sev == S.NOT_INJURED, "p_injured")
+    return _risk(persons, units, sev.isin(list(S.INJURED_OR_KILLED)), sev == S.NOT_INJURED, "p_injured", model_dir)
