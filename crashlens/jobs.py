@@ -22,7 +22,8 @@ from crashlens.plans import questions as Q
 from crashlens.plans import versions as V
 from crashlens.plans.report import run_report
 from crashlens.plans.risk_models import fatality_risk, injury_risk
-from crashlens.sources.sinks import roundtrip
+from crashlens.plans import table_operations as T
+from crashlens.sources.sinks import read_result, roundtrip, write_result
 from crashlens.streaming import feeds
 from crashlens.schema import ALL_CRASH_TABLES, EXTRACT_TABLES
 from crashlens.session import run_folder, shared_folder
@@ -376,3 +377,149 @@ def fatality_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def injury_risk_model(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     return injury_risk(d.persons, d.units)
+
+
+# --- single table operations -------------------------------------------------------------
+
+
+def project(spark: SparkSession, root: str) -> DataFrame:
+    return T.project(_data(spark, root).units)
+
+
+def derive_column(spark: SparkSession, root: str) -> DataFrame:
+    return T.derive_column(_data(spark, root).units)
+
+
+def rename_column(spark: SparkSession, root: str) -> DataFrame:
+    return T.rename_column(_data(spark, root).units)
+
+
+def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    return T.drop_columns(_data(spark, root).charges)
+
+
+def filter_equal(spark: SparkSession, root: str) -> DataFrame:
+    return T.filter_equal(_data(spark, root).persons)
+
+
+def filter_not_equal(spark: SparkSession, root: str) -> DataFrame:
+    return T.filter_not_equal(_data(spark, root).persons)
+
+
+def filter_above(spark: SparkSession, root: str) -> DataFrame:
+    return T.filter_above(_data(spark, root).persons)
+
+
+def filter_text_above(spark: SparkSession, root: str) -> DataFrame:
+    return T.filter_text_above(_data(spark, root).units)
+
+
+def filter_in(spark: SparkSession, root: str) -> DataFrame:
+    return T.filter_in(_data(spark, root).persons)
+
+
+def filter_not_in(spark: SparkSession, root: str) -> DataFrame:
+    return T.filter_not_in(_data(spark, root).units)
+
+
+def filter_compound(spark: SparkSession, root: str) -> DataFrame:
+    return T.filter_compound(_data(spark, root).units)
+
+
+def drop_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return T.drop_nulls(_data(spark, root).persons)
+
+
+def filter_non_integer(spark: SparkSession, root: str) -> DataFrame:
+    return T.filter_non_integer(_data(spark, root).units)
+
+
+def inner_join(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return T.inner_join(d.persons, d.units)
+
+
+def three_way_join(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return T.three_way_join(d.charges, d.persons, d.units)
+
+
+def top_n_semi_join(spark: SparkSession, root: str) -> DataFrame:
+    return T.top_n_semi_join(_data(spark, root).units)
+
+
+def row_count(spark: SparkSession, root: str) -> DataFrame:
+    return T.row_count(_data(spark, root).units)
+
+
+def group_count(spark: SparkSession, root: str) -> DataFrame:
+    return T.group_count_by_state(_data(spark, root).persons)
+
+
+def pair_count(spark: SparkSession, root: str) -> DataFrame:
+    return T.pair_count(_data(spark, root).units)
+
+
+def group_sum(spark: SparkSession, root: str) -> DataFrame:
+    return T.group_sum(_data(spark, root).units)
+
+
+def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    return T.distinct_keys(_data(spark, root).damages)
+
+
+def distinct_count(spark: SparkSession, root: str) -> DataFrame:
+    return T.distinct_count(_data(spark, root).damages)
+
+
+def rank_in_group(spark: SparkSession, root: str) -> DataFrame:
+    return T.rank_in_group(_data(spark, root).units)
+
+
+def top_per_group(spark: SparkSession, root: str) -> DataFrame:
+    return T.top_per_group_colour(_data(spark, root).units)
+
+
+def sort_desc(spark: SparkSession, root: str) -> DataFrame:
+    return T.sort_desc(_data(spark, root).units)
+
+
+def top_k(spark: SparkSession, root: str) -> DataFrame:
+    return T.top_k_makes(_data(spark, root).units)
+
+
+def top_one(spark: SparkSession, root: str) -> DataFrame:
+    return T.top_one(_data(spark, root).persons)
+
+
+def rank_slice(spark: SparkSession, root: str) -> DataFrame:
+    return T.rank_slice_makes(_data(spark, root).units)
+
+
+def except_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return T.except_distinct(_data(spark, root).units)
+
+
+def text_contains(spark: SparkSession, root: str) -> DataFrame:
+    return T.text_contains(_data(spark, root).units)
+
+
+def add_columns(spark: SparkSession, root: str) -> DataFrame:
+    return T.add_columns(_data(spark, root).persons)
+
+
+def lenient_int_cast(spark: SparkSession, root: str) -> DataFrame:
+    return T.lenient_int_cast(_data(spark, root).units)
+
+
+def dataset_load(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the six extract tables with declared types; one row per table with its size."""
+    return T.dataset_load(_extract(spark, root))
+
+
+def result_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the top vehicle states as one CSV file with a header and reads it back."""
+    result = A.top_vehicle_states(_data(spark, root).units)
+    path = f"{run_folder(spark, 'result_sink')}/top_vehicle_states"
+    write_result(result, path, "csv", ranked=True)
+    return read_result(spark, path, "csv", result.schema)
