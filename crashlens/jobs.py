@@ -18,6 +18,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import estimates as E
 from crashlens.plans import quality as QA
 from crashlens.plans import breakdowns as B
+from crashlens.plans import conditions as C
 from crashlens.plans import questions as Q
 from crashlens.plans import versions as V
 from crashlens.plans.report import run_report
@@ -523,3 +524,20 @@ def result_sink(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'result_sink')}/top_vehicle_states"
     write_result(result, path, "csv", ranked=True)
     return read_result(spark, path, "csv", result.schema)
+
+
+# --- crash conditions and occupant outcomes ------------------------------------------------
+
+
+def crash_conditions_fatality_rate(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return C.crash_conditions_fatality_rate(d.crashes, d.persons)
+
+
+def restraint_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return C.restraint_outcomes(_data(spark, root).persons)
+
+
+def speed_limit_severity(spark: SparkSession, root: str) -> DataFrame:
+    d = _data(spark, root)
+    return C.speed_limit_severity(d.crashes, d.persons)
