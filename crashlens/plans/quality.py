@@ -151,18 +151,24 @@ def classify_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 def quarantine(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Writes clean rows to ``{root}/clean/{name}`` and the others, with their reason, to
-    ``{root}/quarantine/{name}``; returns the rows per table and outcome."""
+    ``{root}/quarantine/{name}``; returns the rows per table and outcome.
+
+    The grouping of equal rows (the only shuffle) runs once per table: its
+    result, one row per distinct row with its outcome and number of copies,
+    is written to ``{root}/classified/{name}``, and both tables are expanded
+    from that copy with plain scans.
+    """
     results = []
     for name, df in tables.items():
-        classified = classify_rows(df, ROW_KEYS[name])
-        expanded = repeat_rows(classified, "copies")
+        spark = df.sparkSession
+        classify_rows(df, ROW_KEYS[name]).write.mode("overwrite").parquet(f"{root}/classified/{name}")
+        expanded = repeat_rows(spark.read.parquet(f"{root}/classified/{name}"), "copies")
         expanded.where(F.col("outcome") == "clean").drop("outcome").write.mode("overwrite").parquet(
             f"{root}/clean/{name}"
         )
         expanded.where(F.col("outcome") != "clean").withColumnRenamed("outcome", "reason").write.mode(
             "overwrite"
         ).parquet(f"{root}/quarantine/{name}")
-        spark = df.sparkSession
         clean = spark.read.parquet(f"{root}/clean/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit("clean").alias("outcome"), "rows"
         )

@@ -13,14 +13,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on: UTC calendar arithmetic and adaptive execution
+#: Settings every job relies on: UTC calendar arithmetic, adaptive execution
 #: (runtime re-planning of join strategies, skewed-partition splitting and
-#: coalescing of small shuffle partitions).
+#: coalescing of small shuffle partitions), and streaming state kept in
+#: RocksDB on local disk with changelog checkpoints, so state larger than
+#: memory (for example every hit-and-run unit already flagged) stays usable.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -18,14 +18,14 @@ from crashlens.schema import SCHEMAS
 from crashlens.sources.tables import UNQUOTED_EMPTY_ONLY, conform, read_csv_inferred
 
 
-def _raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def _raw_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", UNQUOTED_EMPTY_ONLY)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 
@@ -36,17 +36,19 @@ def ingest_csv_extract(
     out_root: str,
     tables: Iterable[str],
     reference: dict[str, DataFrame] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Reads ``{csv_root}/{table}`` CSV folders and writes ``{out_root}/{table}`` Parquet tables.
 
     Returns one row per table: CSV data rows read, rows written and, when a
     ``reference`` table is given, whether the written table equals it as a
-    multiset on the reference's columns.
+    multiset on the reference's columns. Set ``multi_line`` when quoted
+    fields may hold line breaks (each file is then parsed by one task).
     """
     out = []
     for table in tables:
         read_obs, write_obs = Observation(f"read_{table}"), Observation(f"write_{table}")
-        raw = _raw_csv(spark, f"{csv_root}/{table}").observe(read_obs, F.count(F.lit(1)).alias("n"))
+        raw = _raw_csv(spark, f"{csv_root}/{table}", multi_line).observe(read_obs, F.count(F.lit(1)).alias("n"))
         typed = conform(raw, table).observe(write_obs, F.count(F.lit(1)).alias("n"))
         typed.write.mode("overwrite").parquet(f"{out_root}/{table}")
         matches = None

@@ -67,15 +67,18 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     return conform(spark.read.format(fmt).load(path), table)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read a CSV extract with a header, binding columns by header name.
 
     Every field is read as text (no inference pass over the data); an empty
     field is NULL and quoted text keeps its outer spaces. Sentinels such as
-    ``NA`` stay text and ZIP codes keep their leading zeros.
+    ``NA`` stay text and ZIP codes keep their leading zeros. Set
+    ``multi_line`` when quoted fields may hold line breaks; each file is then
+    parsed by one task, so such extracts should come as many files.
     """
     raw = (
         spark.read.option("header", True)
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
