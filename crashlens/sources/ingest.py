@@ -35,14 +35,14 @@ def ingest_csv_extract(
     csv_root: str,
     out_root: str,
     tables: Iterable[str],
-    reference: dict[str, DataFrame] | None = None,
+    expected: dict[str, DataFrame] | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
     """Reads ``{csv_root}/{table}`` CSV folders and writes ``{out_root}/{table}`` Parquet tables.
 
-    Returns one row per table: CSV data rows read, rows written and, when a
-    ``reference`` table is given, whether the written table equals it as a
-    multiset on the reference's columns. Set ``multi_line`` when quoted
+    Returns one row per table: CSV data rows read, rows written and, when an
+    ``expected`` table is given, whether the written table equals it as a
+    multiset on the expected table's columns. Set ``multi_line`` when quoted
     fields may hold line breaks (each file is then parsed by one task).
     """
     out = []
@@ -52,8 +52,8 @@ def ingest_csv_extract(
         typed = conform(raw, table).observe(write_obs, F.count(F.lit(1)).alias("n"))
         typed.write.mode("overwrite").parquet(f"{out_root}/{table}")
         matches = None
-        if reference is not None and table in reference:
-            ref = reference[table]
+        if expected is not None and table in expected:
+            ref = expected[table]
             written = spark.read.parquet(f"{out_root}/{table}").select(*ref.columns)
             matches = written.exceptAll(ref).isEmpty() and ref.exceptAll(written).isEmpty()
         out.append((table, read_obs.get["n"], write_obs.get["n"], matches))
