@@ -632,3 +632,20 @@ def speed_limit_severity(spark: SparkSession, root: str) -> DataFrame:
     """Persons, killed and hurt per ten-mile speed-limit band of the current crash report."""
     d = _data(spark, root)
     return C.speed_limit_severity(d.crashes, d.persons)
+
+
+def county_hit_and_run_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Hit-and-run vehicles and crashes per reporting county and month of current crash reports."""
+    d = _data(spark, root)
+    return C.county_hit_and_run_trend(d.crashes, d.units)
+
+
+def pedestrian_crash_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Current crashes with a pedestrian or cyclist per city and light condition, ranked."""
+    d = _data(spark, root)
+    return C.pedestrian_crash_hotspots(d.crashes, d.units, d.persons)
+
+
+def make_model_year_casualties(spark: SparkSession, root: str) -> DataFrame:
+    """Unit rows and casualties per known make and model year; implausible years together as NULL."""
+    return C.make_model_year_casualties(_data(spark, root).units)

@@ -9,10 +9,11 @@ reduced per crash before they meet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import schema as S
+from crashlens.functions.predicates import utc_month
 from crashlens.plans.breakdowns import PERSON_KEY, distinct_persons
 from crashlens.plans.versions import CURRENT_CRASHES_SQL, current_crashes
 
@@ -105,3 +106,95 @@ WITH cur AS (SELECT CRASH_ID, CASE WHEN CRASH_SPEED_LIMIT > 0 THEN CAST(floor(CR
 SELECT speed_band, {_OUTCOME_SQL}
 FROM {_KNOWN_PERSONS_SQL.format(cols="1 AS one")} p JOIN cur USING (CRASH_ID) GROUP BY 1
 """
+
+
+def county_hit_and_run_trend(crashes: DataFrame, units: DataFrame) -> DataFrame:
+    """Hit-and-run vehicles and crashes per reporting county and UTC crash month of current reports."""
+    current = current_crashes(crashes).select("CRASH_ID", "RPT_CNTY_ID", utc_month("CRASH_TS").alias("crash_month"))
+    per_crash = (
+        units.where(F.col("VEH_HNR_FL") == S.HIT_AND_RUN_FLAG)
+        .select("CRASH_ID", "UNIT_NBR").distinct()
+        .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_units"))
+    )
+    return (
+        per_crash.join(current, "CRASH_ID")
+        .groupBy("RPT_CNTY_ID", "crash_month")
+        .agg(F.sum("_units").alias("hit_and_run_units"), F.count(F.lit(1)).alias("crashes"))
+    )
+
+
+COUNTY_HIT_AND_RUN_TREND_SQL = f"""
+WITH cur AS (SELECT CRASH_ID, RPT_CNTY_ID, strftime(CRASH_TS AT TIME ZONE 'UTC', '%Y-%m') AS crash_month
+             FROM ({CURRENT_CRASHES_SQL})),
+     h AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM units WHERE VEH_HNR_FL = 'Y')
+SELECT RPT_CNTY_ID, crash_month, COUNT(*) AS hit_and_run_units, COUNT(DISTINCT CRASH_ID) AS crashes
+FROM h JOIN cur USING (CRASH_ID) GROUP BY 1, 2
+"""
+
+#: Unit kinds that are people outside a vehicle.
+VULNERABLE_UNITS = ("PEDESTRIAN", "PEDALCYCLIST")
+
+
+def pedestrian_crash_hotspots(crashes: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Current crashes with a pedestrian or cyclist unit per city and light condition, ranked.
+
+    ``crashes`` counts such crashes, ``killed`` the distinct persons killed
+    in them (any unit), and ``rank`` orders the places by crashes, then by
+    people killed, then by city and light condition (NULL last).
+    """
+    vulnerable = units.where(F.col("UNIT_DESC_ID").isin(list(VULNERABLE_UNITS))).select("CRASH_ID").distinct()
+    killed = (
+        persons.where(F.col("PRSN_INJRY_SEV_ID") == S.KILLED).select(*PERSON_KEY).distinct()
+        .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_killed"))
+    )
+    current = current_crashes(crashes).select("CRASH_ID", "RPT_CITY_ID", "LIGHT_COND_ID")
+    counted = (
+        current.join(vulnerable, "CRASH_ID", "left_semi")
+        .join(killed, "CRASH_ID", "left")
+        .groupBy("RPT_CITY_ID", "LIGHT_COND_ID")
+        .agg(F.count(F.lit(1)).alias("crashes"), F.coalesce(F.sum("_killed"), F.lit(0).cast("long")).alias("killed"))
+    )
+    order = Window.orderBy(
+        F.col("crashes").desc(), F.col("killed").desc(),
+        F.col("RPT_CITY_ID").asc_nulls_last(), F.col("LIGHT_COND_ID").asc_nulls_last(),
+    )
+    return counted.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+PEDESTRIAN_CRASH_HOTSPOTS_SQL = f"""
+WITH cur AS ({CURRENT_CRASHES_SQL}),
+     v AS (SELECT DISTINCT CRASH_ID FROM units WHERE UNIT_DESC_ID IN ('PEDESTRIAN', 'PEDALCYCLIST')),
+     k AS (SELECT CRASH_ID, COUNT(*) AS n FROM (
+             SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED')
+           GROUP BY CRASH_ID),
+     c AS (SELECT RPT_CITY_ID, LIGHT_COND_ID, COUNT(*) AS crashes, CAST(coalesce(SUM(k.n), 0) AS BIGINT) AS killed
+           FROM cur JOIN v USING (CRASH_ID) LEFT JOIN k USING (CRASH_ID) GROUP BY 1, 2)
+SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY crashes DESC, killed DESC, RPT_CITY_ID ASC NULLS LAST,
+                                   LIGHT_COND_ID ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""
+
+
+def make_model_year_casualties(units: DataFrame, first_year: int = 1900, last_year: int = 2030) -> DataFrame:
+    """Unit rows and casualties (injuries plus deaths) per known make and model year.
+
+    Model years outside ``first_year``..``last_year`` (0 and 9999 occur) and
+    NULL are reported together as a NULL year; a row with either count NULL
+    adds no casualties.
+    """
+    year = F.col("VEH_MOD_YEAR")
+    casualties = F.col("TOT_INJRY_CNT").cast("long") + F.col("DEATH_CNT").cast("long")
+    return (
+        units.where(F.col("VEH_MAKE_ID").isNotNull() & (F.col("VEH_MAKE_ID") != S.NA))
+        .select("VEH_MAKE_ID", F.when(year.between(first_year, last_year), year).alias("model_year"),
+                casualties.alias("_casualties"))
+        .groupBy("VEH_MAKE_ID", "model_year")
+        .agg(F.count(F.lit(1)).alias("units"), F.sum("_casualties").alias("casualties"))
+    )
+
+
+MAKE_MODEL_YEAR_CASUALTIES_SQL = """
+SELECT VEH_MAKE_ID, CASE WHEN VEH_MOD_YEAR BETWEEN 1900 AND 2030 THEN VEH_MOD_YEAR END AS model_year,
+       COUNT(*) AS units, CAST(SUM(CAST(TOT_INJRY_CNT AS BIGINT) + DEATH_CNT) AS BIGINT) AS casualties
+FROM units WHERE VEH_MAKE_ID <> 'NA' GROUP BY 1, 2
+"""

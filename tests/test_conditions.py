@@ -11,6 +11,9 @@ CASES = [
     (jobs.crash_conditions_fatality_rate, C.CRASH_CONDITIONS_FATALITY_RATE_SQL),
     (jobs.restraint_outcomes, C.RESTRAINT_OUTCOMES_SQL),
     (jobs.speed_limit_severity, C.SPEED_LIMIT_SEVERITY_SQL),
+    (jobs.county_hit_and_run_trend, C.COUNTY_HIT_AND_RUN_TREND_SQL),
+    (jobs.pedestrian_crash_hotspots, C.PEDESTRIAN_CRASH_HOTSPOTS_SQL),
+    (jobs.make_model_year_casualties, C.MAKE_MODEL_YEAR_CASUALTIES_SQL),
 ]
 
 
