@@ -64,6 +64,9 @@ ANALYSES: tuple[Analysis, ...] = (
 
 ANALYSIS_NAMES = tuple(a.name for a in ANALYSES)
 
+#: Rows of a table answer shown with it; the whole table is in its folder.
+SHOWN_ROWS = 20
+
 
 @dataclass
 class ReportResult:
@@ -102,14 +105,15 @@ def _answer_of(
         ids_path = f"{out_root}/insured_damage_crashes"
         n = write_result(A.insured_damage_crashes(tables["damages"], tables["units"]), ids_path, fmt)
         return {"count": n, "crash_ids_path": ids_path}
-    # Ranked results are single small files in rank order.
-    written = spark.read.format(fmt).option("header", "true").load(path).collect()
+    # Ranked results are single files in rank order; only the rows the answer
+    # needs come to the driver (a top list, one key, or the first rows shown).
+    written = spark.read.format(fmt).option("header", "true").load(path)
     if analysis.answer == "table":
-        return [r.asDict() for r in written]
-    keys = [r[analysis.key] for r in written]
+        return {"rows": rows, "shown": [r.asDict() for r in written.take(SHOWN_ROWS)], "path": path}
     if analysis.answer == "first_key":
-        return keys[0] if keys else None
-    return keys
+        first = written.take(1)
+        return first[0][analysis.key] if first else None
+    return [r[analysis.key] for r in written.take(rows)]
 
 
 def run_report(

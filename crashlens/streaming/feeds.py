@@ -66,6 +66,13 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _fixed_table(spark: SparkSession, df: DataFrame, checkpoint: str) -> DataFrame:
+    """Writes the fixed side of a stream-static join once, beside the checkpoint, and reads it back."""
+    path = f"{checkpoint.rstrip('/')}-fixed"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- snapshot tables written from foreachBatch --------------------------------------------------
 
 
@@ -271,8 +278,13 @@ def run_speeding_makes(
     files_per_batch=None,
     file_pattern=None,
 ) -> StreamingQuery:
-    """Maintains the top speeding makes as charges arrive; persons and units are fixed tables."""
-    weights = speeding_weights(persons, units)
+    """Maintains the top speeding makes as charges arrive; persons and units are fixed tables.
+
+    The per-crash weights from the fixed tables are computed once and
+    written next to the checkpoint, so micro-batches join a small stored
+    table instead of recomputing the top lists and weights every time.
+    """
+    weights = _fixed_table(spark, speeding_weights(persons, units), checkpoint)
     charges = read_feed(spark, feed, "charges", files_per_batch, file_pattern).where(F.col("CHARGE").contains("SPEED"))
     per_make = charges.select("CRASH_ID").join(weights, "CRASH_ID").groupBy("VEH_MAKE_ID").agg(
         F.sum("weight").alias("count")
@@ -302,10 +314,12 @@ def run_licensed_hit_and_run(
     semi-joined to the stream; the streaming de-duplication remembers the
     flagged units already emitted.
     """
-    licensed = (
+    licensed = _fixed_table(
+        spark,
         persons.where(F.col("DRVR_LIC_TYPE_ID").isin(list(S.VALID_LICENCE_TYPES)))
         .select("CRASH_ID", "UNIT_NBR")
-        .distinct()
+        .distinct(),
+        checkpoint,
     )
     units = read_feed(spark, feed, "units", files_per_batch, file_pattern)
     flagged = (
