@@ -29,6 +29,23 @@ JOB_SETTINGS = {
 }
 
 
+#: Starting points for a large cluster (hundreds of executors, tens of terabytes per table).
+#: Scans read 256 MiB splits; shuffles start wide and adaptive execution merges partitions
+#: toward 256 MiB each, so no reducer holds more than a few hundred MiB of one stage's input.
+#: A partition at least five times the median and over 512 MiB counts as skewed and is
+#: split; a build side under 64 MiB, measured at run time, is broadcast.
+CLUSTER_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "crashlens",
