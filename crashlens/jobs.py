@@ -649,3 +649,14 @@ def pedestrian_crash_hotspots(spark: SparkSession, root: str) -> DataFrame:
 def make_model_year_casualties(spark: SparkSession, root: str) -> DataFrame:
     """Unit rows and casualties per known make and model year; implausible years together as NULL."""
     return C.make_model_year_casualties(_data(spark, root).units)
+
+
+def report_amendment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How often a later report version changes each crash attribute from the version before it."""
+    return V.report_amendment_changes(_data(spark, root).crashes)
+
+
+def driver_age_speeding_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of speeding-related charges per ten-year age band of the charged person."""
+    d = _data(spark, root)
+    return C.driver_age_speeding_share(d.charges, d.persons)

@@ -198,3 +198,36 @@ SELECT VEH_MAKE_ID, CASE WHEN VEH_MOD_YEAR BETWEEN 1900 AND 2030 THEN VEH_MOD_YE
        COUNT(*) AS units, CAST(SUM(CAST(TOT_INJRY_CNT AS BIGINT) + DEATH_CNT) AS BIGINT) AS casualties
 FROM units WHERE VEH_MAKE_ID <> 'NA' GROUP BY 1, 2
 """
+
+
+def driver_age_speeding_share(charges: DataFrame, persons: DataFrame, max_age: int = 110) -> DataFrame:
+    """Share of speeding-related charges per ten-year age band of the charged person.
+
+    A charge belongs to the person with the same crash, unit and person
+    number; exact repeated charges count once and charges with NULL text or
+    without their person are dropped. ``age_band`` is NULL for an unknown
+    age (NULL, 0 or above ``max_age``). A charge is speeding when its
+    upper-cased text contains ``SPEED``.
+    """
+    charged = charges.where(F.col("CHARGE").isNotNull()).distinct().select(*PERSON_KEY, "CHARGE")
+    people = distinct_persons(persons, "PRSN_AGE")
+    age = F.col("PRSN_AGE")
+    band = F.when(age.isNotNull() & (age != 0) & (age <= max_age), F.floor(age / 10).cast("int") * 10)
+    return (
+        charged.join(people, list(PERSON_KEY))
+        .select(band.alias("age_band"), F.upper("CHARGE").contains("SPEED").alias("_speeding"))
+        .groupBy("age_band")
+        .agg(F.count(F.lit(1)).alias("charges"), F.count(F.when(F.col("_speeding"), 1)).alias("speeding"))
+        .withColumn("share", F.col("speeding") / F.col("charges"))
+    )
+
+
+DRIVER_AGE_SPEEDING_SHARE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM charges WHERE CHARGE IS NOT NULL),
+     p AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_AGE FROM persons)
+SELECT CASE WHEN PRSN_AGE IS NOT NULL AND PRSN_AGE <> 0 AND PRSN_AGE <= 110
+            THEN CAST(floor(PRSN_AGE / 10) AS INTEGER) * 10 END AS age_band,
+       COUNT(*) AS charges, COUNT(*) FILTER (WHERE upper(CHARGE) LIKE '%SPEED%') AS speeding,
+       COUNT(*) FILTER (WHERE upper(CHARGE) LIKE '%SPEED%') / COUNT(*) AS share
+FROM c JOIN p USING (CRASH_ID, UNIT_NBR, PRSN_NBR) GROUP BY 1
+"""

@@ -229,3 +229,51 @@ def merge_crash_versions(spark, table: str, batch: DataFrame) -> DataFrame:
     state = spark.read.parquet(f"{table}/version={snapshot}")
     commit_crash_state(spark, table, merged_state(state, batch), snapshot + 1)
     return visible_crashes(read_crash_state(spark, table))
+
+
+#: Crash attributes whose revision by a later report version is tracked.
+REVISED_ATTRIBUTES = (
+    "CRASH_TS", "RPT_CNTY_ID", "RPT_CITY_ID", "CRASH_SPEED_LIMIT", "WTHR_COND_ID", "LIGHT_COND_ID",
+    "LATITUDE", "LONGITUDE",
+)
+
+
+def report_amendment_changes(crashes: DataFrame) -> DataFrame:
+    """How often a report version changes each crash attribute from the version before it.
+
+    Versions of a crash are ordered by ``REPORT_VERSION`` (copies count
+    once); each later version is compared with the one just before it, NULL
+    equal to NULL. One row per attribute: ``amendments`` = later versions
+    compared, ``changed`` = those that changed the attribute, and their
+    ratio. The window is partitioned by crash, so each crash's few versions
+    are compared inside one task.
+    """
+    versions = crashes.select("CRASH_ID", "REPORT_VERSION", *REVISED_ATTRIBUTES).distinct()
+    w = Window.partitionBy("CRASH_ID").orderBy("REPORT_VERSION")
+    prev = versions.select(
+        "CRASH_ID",
+        "REPORT_VERSION",
+        *[(~F.col(c).eqNullSafe(F.lag(c).over(w))).alias(c) for c in REVISED_ATTRIBUTES],
+        F.lag("REPORT_VERSION").over(w).alias("_prev_version"),
+    ).where(F.col("_prev_version").isNotNull())
+    cells = prev.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("changed"))
+                            for c in REVISED_ATTRIBUTES])).alias("cell")
+    ).select("cell.*")
+    return (
+        cells.groupBy("attribute")
+        .agg(F.count(F.lit(1)).alias("amendments"), F.count(F.when(F.col("changed"), 1)).alias("changed"))
+        .withColumn("changed_share", F.col("changed") / F.col("amendments"))
+    )
+
+
+REPORT_AMENDMENT_CHANGES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS attribute, COUNT(*) AS amendments,
+       COUNT(*) FILTER (WHERE {c} IS DISTINCT FROM prev_{c}) AS changed,
+       COUNT(*) FILTER (WHERE {c} IS DISTINCT FROM prev_{c}) / COUNT(*) AS changed_share
+FROM (SELECT {c}, lag({c}) OVER (PARTITION BY CRASH_ID ORDER BY REPORT_VERSION) AS prev_{c},
+             lag(REPORT_VERSION) OVER (PARTITION BY CRASH_ID ORDER BY REPORT_VERSION) AS prev_version
+      FROM (SELECT DISTINCT CRASH_ID, REPORT_VERSION, {", ".join(REVISED_ATTRIBUTES)} FROM crashes))
+WHERE prev_version IS NOT NULL"""
+    for c in REVISED_ATTRIBUTES
+)

@@ -4,6 +4,7 @@ import pytest
 
 from crashlens import jobs
 from crashlens.plans import conditions as C
+from crashlens.plans import versions as V
 
 from conftest import assert_matches_sql
 
@@ -14,6 +15,8 @@ CASES = [
     (jobs.county_hit_and_run_trend, C.COUNTY_HIT_AND_RUN_TREND_SQL),
     (jobs.pedestrian_crash_hotspots, C.PEDESTRIAN_CRASH_HOTSPOTS_SQL),
     (jobs.make_model_year_casualties, C.MAKE_MODEL_YEAR_CASUALTIES_SQL),
+    (jobs.report_amendment_changes, V.REPORT_AMENDMENT_CHANGES_SQL),
+    (jobs.driver_age_speeding_share, C.DRIVER_AGE_SPEEDING_SHARE_SQL),
 ]
 
 
