@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import vin_linked_crash_groups as _vin_groups
+from crashlens.operators.ranking import rank_order
 from crashlens.plans import analyses as A
 from crashlens.plans import estimates as E
 from crashlens.plans import quality as QA
@@ -349,9 +350,9 @@ def result_sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Writes three results in every format, reads them back and compares."""
     d = _data(spark, root)
     results = {
-        "fatal_no_airbag_makes": (A.fatal_no_airbag_makes(d.units, d.persons), True),
-        "non_female_states": (A.non_female_states(d.persons), True),
-        "insured_damage_rows": (A.insured_damage_rows(d.damages, d.units), False),
+        "fatal_no_airbag_makes": (A.fatal_no_airbag_makes(d.units, d.persons), rank_order("count", "VEH_MAKE_ID")),
+        "non_female_states": (A.non_female_states(d.persons), rank_order("count", "DRVR_LIC_STATE_ID")),
+        "insured_damage_rows": (A.insured_damage_rows(d.damages, d.units), None),
     }
     return roundtrip(results, run_folder(spark, "roundtrip"))
 

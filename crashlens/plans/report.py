@@ -28,8 +28,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashlens.operators.ranking import rank_order
 from crashlens.plans import analyses as A
 from crashlens.sources.sinks import write_result
 
@@ -43,23 +45,34 @@ class Analysis:
     ranked: bool
     answer: str  # "count", "first_key", "keys", "table" or "crash_ids"
     key: str | None = None
+    measure: str | None = None
+
+    def order(self) -> list[Column] | None:
+        """Rank order of a ranked result: measure descending, key ascending, NULL last."""
+        if not self.ranked:
+            return None
+        if self.measure is None:
+            return [F.col(self.key).asc_nulls_last()]
+        return rank_order(self.measure, self.key)
 
 
 ANALYSES: tuple[Analysis, ...] = (
     Analysis("male_fatalities", lambda t: A.male_fatalities(t["persons"]), False, "count"),
     Analysis("two_wheelers", lambda t: A.two_wheelers(t["units"]), False, "count"),
     Analysis("fatal_no_airbag_makes", lambda t: A.fatal_no_airbag_makes(t["units"], t["persons"]), True, "keys",
-             "VEH_MAKE_ID"),
+             "VEH_MAKE_ID", "count"),
     Analysis("licensed_hit_and_run", lambda t: A.licensed_hit_and_run(t["units"], t["persons"]), False, "count"),
     Analysis("non_female_states", lambda t: A.non_female_states(t["persons"]), True, "first_key",
-             "DRVR_LIC_STATE_ID"),
-    Analysis("casualty_makes_3_to_5", lambda t: A.casualty_makes_ranked(t["units"]), True, "keys", "VEH_MAKE_ID"),
+             "DRVR_LIC_STATE_ID", "count"),
+    Analysis("casualty_makes_3_to_5", lambda t: A.casualty_makes_ranked(t["units"]), True, "keys", "VEH_MAKE_ID",
+             "TOTAL_CASUALTIES_AGG"),
     Analysis("top_ethnicity_by_body_style", lambda t: A.top_ethnicity_by_body_style(t["units"], t["persons"]), True,
-             "table"),
-    Analysis("alcohol_zip_codes", lambda t: A.alcohol_zip_codes(t["units"], t["persons"]), True, "keys", "DRVR_ZIP"),
+             "table", "VEH_BODY_STYL_ID"),
+    Analysis("alcohol_zip_codes", lambda t: A.alcohol_zip_codes(t["units"], t["persons"]), True, "keys", "DRVR_ZIP",
+             "count"),
     Analysis("insured_damage_rows", lambda t: A.insured_damage_rows(t["damages"], t["units"]), False, "crash_ids"),
     Analysis("speeding_makes", lambda t: A.speeding_makes(t["charges"], t["persons"], t["units"]), True, "keys",
-             "VEH_MAKE_ID"),
+             "VEH_MAKE_ID", "count"),
 )
 
 ANALYSIS_NAMES = tuple(a.name for a in ANALYSES)
@@ -156,7 +169,7 @@ def run_report(
         if done:
             return int(done[0]["rows"]), json.loads(done[0]["answer"]), True
         path = f"{out_root}/{analysis.name}"
-        rows = write_result(analysis.compute(tables), path, fmt, ranked=analysis.ranked)
+        rows = write_result(analysis.compute(tables), path, fmt, ranked=analysis.ranked, order=analysis.order())
         answer = _answer_of(spark, analysis, path, fmt, rows, out_root, tables)
         spark.createDataFrame(
             [(run_id, analysis.name, rows, json.dumps(answer, default=str))],

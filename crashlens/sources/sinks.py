@@ -11,7 +11,7 @@ the write itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,10 +34,14 @@ def writer_options(fmt: str) -> dict[str, str]:
     return {}
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "csv", ranked: bool = False) -> int:
+def write_result(
+    df: DataFrame, path: str, fmt: str = "csv", ranked: bool = False, order: list[Column] | None = None
+) -> int:
     """Replaces the content of ``path`` with ``df`` in ``fmt``; returns the rows written.
 
-    With ``ranked`` the rows go to one file in their current order.
+    With ``ranked`` the rows go to one file: sorted by ``order`` inside that
+    single partition when it is given, else in their current order. Ranked
+    results are small (top lists, one row per state), so one task holds them.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
@@ -45,6 +49,8 @@ def write_result(df: DataFrame, path: str, fmt: str = "csv", ranked: bool = Fals
     out = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if ranked:
         out = out.coalesce(1)
+        if order:
+            out = out.sortWithinPartitions(*order)
     out.write.mode("overwrite").format(fmt).options(**writer_options(fmt)).save(path)
     return int(seen.get.get("rows", 0))
 
@@ -71,27 +77,31 @@ def read_result(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     return spark.read.format(fmt).load(path).select(*schema.fieldNames())
 
 
-def roundtrip(results: dict[str, tuple[DataFrame, bool]], root: str, formats: tuple[str, ...] = FORMATS) -> DataFrame:
+def roundtrip(
+    results: dict[str, tuple[DataFrame, list[Column] | None]], root: str, formats: tuple[str, ...] = FORMATS
+) -> DataFrame:
     """Writes each result in each format twice, reads it back and compares.
 
-    ``results`` maps a name to a result and whether it is ranked. A result
+    ``results`` maps a name to a result and its rank order (``None`` for an
+    unranked result). A result
     is ``same`` when the rows read back equal the written rows as a multiset
     with exact values and, for a ranked result, in the same order from one
     file. Returns one row per result and format.
     """
     out = []
-    for name, (df, ranked) in results.items():
+    for name, (df, order) in results.items():
         spark = df.sparkSession
+        ranked = order is not None
         for fmt in formats:
             path = f"{root}/{fmt}/{name}"
-            write_result(df, path, fmt, ranked)
-            written = write_result(df, path, fmt, ranked)
+            write_result(df, path, fmt, ranked, order)
+            written = write_result(df, path, fmt, ranked, order)
             back = read_result(spark, path, fmt, df.schema)
             rows_read = back.count()
             if ranked:
                 files = [f for f in spark.read.format(fmt).load(path).inputFiles()]
                 pos = F.monotonically_increasing_id()
-                left = df.coalesce(1).withColumn("_pos", F.row_number().over(_ordered()))
+                left = df.coalesce(1).sortWithinPartitions(*order).withColumn("_pos", F.row_number().over(_ordered()))
                 right = back.withColumn("_mono", pos).withColumn("_pos", F.row_number().over(_ordered("_mono")))
                 right = right.drop("_mono")
                 same = len(files) == 1 and _same_rows(left, right)

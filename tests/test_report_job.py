@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from crashlens.operators.ranking import rank_order
 from crashlens.plans import analyses as A
 from crashlens.plans.report import ANALYSIS_NAMES, REPORT_ROW_COUNTS_SQL, run_report
 from crashlens.sources.sinks import read_result, roundtrip, write_result
@@ -78,8 +79,8 @@ def test_result_round_trips_exact_values(spark, tmp_path, fmt):
 def test_roundtrip_of_results(spark, sf0001, tmp_path):
     d = CrashDataset(spark, sf0001)
     res = {
-        "fatal_no_airbag_makes": (A.fatal_no_airbag_makes(d.units, d.persons), True),
-        "insured_damage_rows": (A.insured_damage_rows(d.damages, d.units), False),
+        "fatal_no_airbag_makes": (A.fatal_no_airbag_makes(d.units, d.persons), rank_order("count", "VEH_MAKE_ID")),
+        "insured_damage_rows": (A.insured_damage_rows(d.damages, d.units), None),
     }
     rows = roundtrip(res, str(tmp_path), ("csv", "parquet")).collect()
     assert len(rows) == 4
