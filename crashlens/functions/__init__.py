@@ -1,0 +1 @@
+"""Reusable column expressions: known values, integer readings, damage levels, text normal form, UTC calendar."""

@@ -46,9 +46,10 @@ def code_book_violations(tables: dict[str, DataFrame], code_book: DataFrame) ->
 
     The dictionary's field names (a few dozen) decide which columns are
     checked. Each table's coded columns are unpivoted into
-    (column, field, value) rows and counted per distinct value first, so the
-    anti-join against the dictionary sees one row per distinct value, not
-    per data row.
+    (table, column, field, value) cells; the cells of all tables are counted
+    per distinct value in one aggregation (combined map-side, one shuffle),
+    so the anti-join against the dictionary sees one row per distinct value,
+    not per data row.
     """
     fields = {r.FIELD_NAME for r in code_book.select("FIELD_NAME").distinct().collect()}
     allowed = code_book.select("FIELD_NAME", "CODE_VALUE").distinct()
@@ -61,15 +62,17 @@ def code_book_violations(tables: dict[str, DataFrame], code_book: DataFrame) ->
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(f).alias("FIELD_NAME"),
                                F.col(c).cast("string").alias("value")) for c, f in cols.items()])
         ).alias("cell")
-        cells = df.select(pairs).select("cell.*").where(F.col("value").isNotNull())
-        counted = cells.groupBy("column_name", "FIELD_NAME", "value").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(counted.withColumn("table_name", F.lit(name)))
+        cells = df.select(pairs).select(F.lit(name).alias("table_name"), "cell.*").where(F.col("value").isNotNull())
+        parts.append(cells)
     if not parts:
         spark = code_book.sparkSession
         return spark.createDataFrame([], "table_name string, column_name string, value string, rows bigint")
-    counted = parts[0]
+    all_cells = parts[0]
     for part in parts[1:]:
-        counted = counted.unionByName(part)
+        all_cells = all_cells.unionByName(part)
+    counted = all_cells.groupBy("table_name", "column_name", "FIELD_NAME", "value").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
     invalid = counted.join(
         allowed, (counted.FIELD_NAME == allowed.FIELD_NAME) & (counted.value == allowed.CODE_VALUE), "left_anti"
     )

@@ -1,0 +1 @@
+"""Reading the extract (Parquet, ORC, CSV) and writing results."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over append-only Parquet feeds."""
