@@ -9,16 +9,20 @@ of rounds grows with the logarithm of the component diameter rather than the
 diameter itself. Labels only decrease, and at the fixed point each crash
 holds the smallest crash ID of its component.
 
-The edge table is checkpointed once and the labels every round, to the
-shared checkpoint folder: lineage stays one round long, and a lost executor
-costs at most the current round. Hot VINs (one vehicle in a large share of
+The edge table is kept in memory and on disk (its lineage is one scan) and
+the labels are checkpointed every round to the shared checkpoint folder:
+lineage stays one round long, and a lost executor costs at most the
+current round. Hot VINs (one vehicle in a large share of
 crashes) are aggregated map-side and their join partitions are split by
 adaptive execution.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crashlens.session import ensure_checkpoint_dir
@@ -32,28 +36,41 @@ def component_labels(edges: DataFrame, node: str, link: str, max_rounds: int = 2
     """``(node, label)`` for every node of ``edges``; label = smallest node of its component.
 
     ``edges`` holds ``(node, link)`` pairs; nodes sharing a link are
-    connected. ``node`` must be orderable. Raises :class:`NotConvergedError`
+    connected. ``node`` must be an integer. Raises :class:`NotConvergedError`
     rather than return labels that are not final.
+
+    Labels never increase, so a round changed nothing exactly when the sum of
+    all labels stayed the same; that sum is observed while the round's labels
+    are checkpointed, with no extra pass over the data.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
     edges = edges.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_link = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
-        spread = edges.join(per_link, link).groupBy(node).agg(F.min("link_label").alias("label"))
-        hop = spread.select(F.col(node).alias("_via"), F.col("label").alias("_hop"))
-        jumped = (
-            spread.join(hop, spread["label"] == hop["_via"], "left")
-            .select(node, F.least("label", F.coalesce("_hop", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), node).where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    labels = None
+    previous = None
+    try:
+        for _ in range(max_rounds):
+            if labels is None:
+                # First round: each link's smallest node, spread to the link's nodes.
+                per_link = edges.groupBy(link).agg(F.min(node).alias("link_label"))
+            else:
+                per_link = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
+            spread = edges.join(per_link, link).groupBy(node).agg(F.min("link_label").alias("label"))
+            hop = spread.select(F.col(node).alias("_via"), F.col("label").alias("_hop"))
+            jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
+                node, F.least("label", F.coalesce("_hop", "label")).alias("label")
+            )
+            total = Observation(f"label_sum_{uuid.uuid4().hex}")
+            labels = jumped.observe(total, F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).checkpoint(
+                eager=True
+            )
+            current = total.get["s"]
+            if current == previous:
+                return labels
+            previous = current
+    finally:
+        edges.unpersist()
     raise NotConvergedError(f"labels still changing after {max_rounds} rounds")
 
 
