@@ -1,10 +1,11 @@
-"""Crash conditions and occupant outcomes: which circumstances go with the worst results.
-
-Weather, light and speed limit come from the current version of each crash
-report; restraint use comes from the person. Persons count once (crash,
-unit and person number) and only those with a known injury severity count.
-Every report is a small number of aggregations joined on ``CRASH_ID``,
-reduced per crash before they meet.
+"""Crash conditions and outcomes: which circumstances, places, vehicles and drivers go with the
+worst results.
+
+Weather, light, speed limit, county, city and crash month come from the
+current version of each crash report; restraint use, age and charges from the
+person; make and model year from the unit. Persons count once (crash, unit and
+person number). Every report is a small number of aggregations joined on
+``CRASH_ID``, each side reduced per crash before they meet.
 """
 
 from __future__ import annotations

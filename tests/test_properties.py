@@ -70,6 +70,9 @@ def test_plan_has_no_cartesian_product_or_python(spark, sf0001, name):
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan
     assert set(tracker.getJobIdsForGroup()) == before
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "*(" in final
 
 
 def test_filters_reach_the_scan(spark, sf0001):
