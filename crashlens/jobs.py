@@ -661,3 +661,8 @@ def driver_age_speeding_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of speeding-related charges per ten-year age band of the charged person."""
     d = _data(spark, root)
     return C.driver_age_speeding_share(d.charges, d.persons)
+
+
+def night_crash_share_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Share of current crashes in the dark per reporting county and month."""
+    return C.night_crash_share_by_county(_data(spark, root).crashes)

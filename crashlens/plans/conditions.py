@@ -232,3 +232,33 @@ SELECT CASE WHEN PRSN_AGE IS NOT NULL AND PRSN_AGE <> 0 AND PRSN_AGE <= 110
        COUNT(*) FILTER (WHERE upper(CHARGE) LIKE '%SPEED%') / COUNT(*) AS share
 FROM c JOIN p USING (CRASH_ID, UNIT_NBR, PRSN_NBR) GROUP BY 1
 """
+
+
+#: Light conditions that count as dark.
+DARK_LIGHT_CONDITIONS = ("DARK, LIGHTED", "DARK, NOT LIGHTED")
+
+
+def night_crash_share_by_county(crashes: DataFrame) -> DataFrame:
+    """Share of current crashes in the dark per reporting county and UTC crash month.
+
+    ``crashes`` counts current crashes with a known light condition (not
+    NULL or ``UNKNOWN``); ``dark`` those whose condition is dark, lighted or
+    not; ``dark_share`` is their ratio.
+    """
+    light = F.col("LIGHT_COND_ID")
+    current = current_crashes(crashes).where(light.isNotNull() & (light != "UNKNOWN"))
+    return (
+        current.select("RPT_CNTY_ID", utc_month("CRASH_TS").alias("crash_month"),
+                       light.isin(list(DARK_LIGHT_CONDITIONS)).alias("_dark"))
+        .groupBy("RPT_CNTY_ID", "crash_month")
+        .agg(F.count(F.lit(1)).alias("crashes"), F.count(F.when(F.col("_dark"), 1)).alias("dark"))
+        .withColumn("dark_share", F.col("dark") / F.col("crashes"))
+    )
+
+
+NIGHT_CRASH_SHARE_BY_COUNTY_SQL = f"""
+SELECT RPT_CNTY_ID, strftime(CRASH_TS AT TIME ZONE 'UTC', '%Y-%m') AS crash_month, COUNT(*) AS crashes,
+       COUNT(*) FILTER (WHERE LIGHT_COND_ID IN ('DARK, LIGHTED', 'DARK, NOT LIGHTED')) AS dark,
+       COUNT(*) FILTER (WHERE LIGHT_COND_ID IN ('DARK, LIGHTED', 'DARK, NOT LIGHTED')) / COUNT(*) AS dark_share
+FROM ({CURRENT_CRASHES_SQL}) WHERE LIGHT_COND_ID IS NOT NULL AND LIGHT_COND_ID <> 'UNKNOWN' GROUP BY 1, 2
+"""

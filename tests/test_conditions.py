@@ -17,6 +17,7 @@ CASES = [
     (jobs.make_model_year_casualties, C.MAKE_MODEL_YEAR_CASUALTIES_SQL),
     (jobs.report_amendment_changes, V.REPORT_AMENDMENT_CHANGES_SQL),
     (jobs.driver_age_speeding_share, C.DRIVER_AGE_SPEEDING_SHARE_SQL),
+    (jobs.night_crash_share_by_county, C.NIGHT_CRASH_SHARE_BY_COUNTY_SQL),
 ]
 
 
