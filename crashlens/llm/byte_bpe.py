@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from crashlens.llm.subwords import ChunkEncoder, text_slices
+from crashlens.llm.subwords import ChunkEncoder, byte_characters, text_slices
 from crashlens.llm.tables import whole_text
 
 #: How the published vocabulary splits a text before merging bytes.
@@ -30,13 +30,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte: itself if printable, else the next one from U+0100 on."""
-    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one base64-encoded token and its rank per line."""
     with open(path, "rb") as file:

@@ -23,37 +23,46 @@ from tokenizers import Tokenizer
 
 from crashlens.llm.tables import whole_text
 
-#: Bytes of text that are cut into chunks at a time.
-SLICE_BYTES = 4_000_000
-#: Memory for stored chunks in each worker; beyond it they are forgotten and encoded again.
-STORE_BYTES = 100_000_000
-#: What Python needs for a stored chunk besides its bytes.
-ENTRY_BYTES = 170
+#: Characters of text that are cut into chunks at a time.
+SLICE_CHARACTERS = 1_000_000
+#: Chunks that a worker stores before it starts a new store; chunks still in use move over from the old one.
+STORE_CHUNKS = 350_000
+#: Chunks given to the library at a time.
+BATCH_CHUNKS = 2_000
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte: itself if printable, else the next one from U+0100 on."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
 class ChunkEncoder:
-    """Token ids of texts, from a store of the chunks seen so far."""
+    """Token ids of texts, from a store of the chunks seen lately."""
 
     def __init__(self, tokenizer: Tokenizer, cut: Callable[[str], list]):
         self.tokenizer = tokenizer
         self.cut = cut
         self.store: dict = {}
-        self.stored = 0
+        self.old: dict = {}
 
     def _learn(self, texts: list[list]) -> None:
+        if len(self.store) > STORE_CHUNKS:
+            self.old, self.store = self.store, {}
         new: set = set()
         for chunks in texts:
             new.update(filterfalse(self.store.__contains__, chunks))
-        if self.stored > STORE_BYTES:
-            self.store.clear()
-            self.stored = 0
-            new = set().union(*texts)
-        keys = list(new)
-        words = [k.decode() if isinstance(k, bytes) else k for k in keys]
-        for key, encoding in zip(keys, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            ids = array("I", encoding.ids).tobytes()
-            self.store[key] = ids
-            self.stored += len(key) + len(ids) + ENTRY_BYTES
+        known = new & self.old.keys()
+        self.store.update(zip(known, map(self.old.__getitem__, known), strict=True))
+        self._encode(sorted(new - known))  # neighbours in order share merges
+
+    def _encode(self, chunks: list) -> None:
+        for first in range(0, len(chunks), BATCH_CHUNKS):
+            keys = chunks[first : first + BATCH_CHUNKS]
+            words = [k.decode() if isinstance(k, bytes) else k for k in keys]
+            for key, encoding in zip(keys, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+                self.store[key] = array("I", encoding.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         chunks = [self.cut(text) for text in texts]
@@ -61,20 +70,56 @@ class ChunkEncoder:
         return [b"".join(map(self.store.__getitem__, c)) for c in chunks]
 
 
+class WordEncoder(ChunkEncoder):
+    """For tokenizers that drop white space and, as most of them, keep a run of letters whole and in lower case.
+
+    A word of Latin letters, with or without full stops and commas after it, then needs no splitting or normalising and goes
+    straight to the library's merging step. All other chunks take the library's full way.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer, cut_at_white_space)
+        self.bytes = {byte: character for byte, character in enumerate(byte_characters())}
+        self.direct = True
+        probes = [b"Word", b"word.,", b"\xc3\x89TAT,", b"stra\xc3\x9fe"]
+        self._encode(probes)
+        merged = list(map(self.store.__getitem__, probes))
+        super()._encode(probes)
+        self.direct = merged == list(map(self.store.__getitem__, probes))
+
+    def _merge(self, word: str) -> bytes:
+        pieces = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.bytes))
+        return array("I", [piece.id for piece in pieces]).tobytes()
+
+    def _encode(self, chunks: list[bytes]) -> None:
+        others = []
+        for chunk in chunks:
+            text = chunk.decode()
+            word = text.rstrip(".,")
+            if self.direct and word.isalpha() and max(word) < "\u0100":
+                word = word.lower()
+                ids = self.store.get(word.encode()) or self._merge(word)
+                end = text[len(word) :]
+                self.store[chunk] = ids + self._merge(end) if end else ids
+            else:
+                others.append(chunk)
+        super()._encode(others)
+
+
 def cut_at_white_space(text: str) -> list[bytes]:
     """The parts between ASCII white space, for tokenizers that drop white space."""
     return text.encode().split()
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> ChunkEncoder:
+def word_encoder(definition: str) -> WordEncoder:
     """The encoder of this worker process; its store outlives the task."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(tokenizer, cut_at_white_space)
+    return WordEncoder(tokenizer)
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:
+def text_slices(texts: pa.Array, limit: int = SLICE_CHARACTERS) -> Iterator[tuple[int, list[str]]]:
     """``texts`` in runs of about ``limit`` characters, each with its first position."""
     first, run, size = 0, [], 0
     for position, text in enumerate(texts):

@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from crashlens.llm.subwords import ENTRY_BYTES, STORE_BYTES, text_slices
+from crashlens.llm.subwords import STORE_CHUNKS, text_slices
 from crashlens.llm.tables import whole_text
 
 #: The score of a byte that no piece covers; it is a token of its own.
@@ -67,20 +67,17 @@ class TokenCounter:
         self.scores, self.longest = scores, max(map(len, scores), default=1)
         self.split = regex.compile(pattern).findall
         self.store: dict[str, int] = {}
-        self.stored = 0
 
     def count(self, texts: list[str]) -> list[tuple[int, int]]:
         """Pre-tokens and tokens of each text."""
         words = [self.split(text) for text in texts]
-        if self.stored > STORE_BYTES:
+        if len(self.store) > 2 * STORE_CHUNKS:
             self.store.clear()
-            self.stored = 0
         new = set()
         for w in words:
             new.update(filterfalse(self.store.__contains__, w))
         for word, count in trie_counts([w.encode() for w in new], self.scores, self.longest).items():
             self.store[word.decode()] = count
-            self.stored += len(word) + ENTRY_BYTES
         return [(len(w), sum(map(self.store.__getitem__, w))) for w in words]
 
 

@@ -49,10 +49,10 @@ def test_word_encoding_of_a_corpus(spark, sf001, words):
 
 
 def test_a_full_store_starts_again(monkeypatch, words):
-    monkeypatch.setattr(subwords, "STORE_BYTES", 300)
-    with open(tokenizer_file(jobs.WORD_TOKENIZER), encoding="utf-8") as file:
-        encoder = subwords.ChunkEncoder(Tokenizer.from_str(file.read()), subwords.cut_at_white_space)
-    for text in ("one two three four", "five six one", "two seven one two"):
+    monkeypatch.setattr(subwords, "STORE_CHUNKS", 3)
+    encoder = subwords.WordEncoder(Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER)))
+    assert encoder.direct
+    for text in ("one two three four", "five six one", "two seven one two", "one, two... Été. ÇA,. µ ª º. ß"):
         assert ids_of(encoder.encode([text])[0]) == words(text)
 
 
