@@ -1,13 +1,13 @@
 """Job entry points: each takes a session and the root folder of a crash dataset.
 
 A job loads the tables it needs from ``root`` (``{root}/{table}.parquet``)
-and returns the lazy result DataFrame of one analysis. Writing results is
-the report job's business (``crashlens.plans.report``).
+and returns one result as a DataFrame. The ten analyses of the report are written
+to a folder of their own, as the report does, and read back from it.
 """
 
 from __future__ import annotations
 
-import hashlib
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from crashlens.plans import breakdowns as B
 from crashlens.plans import conditions as C
 from crashlens.plans import questions as Q
 from crashlens.plans import versions as V
-from crashlens.plans.report import run_report
+from crashlens.plans.report import analysis, run_report
 from crashlens.plans.risk_models import fatality_risk, injury_risk
 from crashlens.plans import table_operations as T
 from crashlens.sources.sinks import read_result, roundtrip, write_result
@@ -36,54 +36,56 @@ def _data(spark: SparkSession, root: str) -> CrashDataset:
     return CrashDataset(spark, root)
 
 
+def _reported(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Writes one analysis of the report to a fresh folder and returns the rows written, in their order."""
+    tables, out = _extract(spark, root), run_folder(spark, "analyses")
+    run_report(spark, tables, out, only=[name])
+    return read_result(spark, f"{out}/{name}", "csv", analysis(name).compute(tables).schema)
+
+
 def male_fatalities(spark: SparkSession, root: str) -> DataFrame:
     """Male person rows whose own death count exceeds two."""
-    return A.male_fatalities(_data(spark, root).persons)
+    return _reported(spark, root, "male_fatalities")
 
 
 def two_wheelers(spark: SparkSession, root: str) -> DataFrame:
     """Unit rows whose body style contains ``MOTORCYCLE`` (case-sensitive)."""
-    return A.two_wheelers(_data(spark, root).units)
+    return _reported(spark, root, "two_wheelers")
 
 
 def fatal_no_airbag_makes(spark: SparkSession, root: str) -> DataFrame:
     """Top makes by unit-person pairs where the person was killed with no airbag deployed."""
-    d = _data(spark, root)
-    return A.fatal_no_airbag_makes(d.units, d.persons)
+    return _reported(spark, root, "fatal_no_airbag_makes")
 
 
 def licensed_hit_and_run(spark: SparkSession, root: str) -> DataFrame:
     """One row per pair of a hit-and-run unit and a validly licensed person of its crash."""
-    d = _data(spark, root)
-    return A.licensed_hit_and_run(d.units, d.persons)
+    return _reported(spark, root, "licensed_hit_and_run")
 
 
 def non_female_states(spark: SparkSession, root: str) -> DataFrame:
     """Non-female person rows per driver licence state, all states in rank order."""
-    return A.non_female_states(_data(spark, root).persons)
+    return _reported(spark, root, "non_female_states")
 
 
 def casualty_makes_3_to_5(spark: SparkSession, root: str) -> DataFrame:
     """Makes ranked third to fifth by summed injuries plus deaths."""
-    return A.casualty_makes_ranked(_data(spark, root).units, 3, 5)
+    return _reported(spark, root, "casualty_makes_3_to_5")
 
 
 def top_ethnicity_by_body_style(spark: SparkSession, root: str) -> DataFrame:
     """For each known body style, the known ethnicity with most unit-person pairs."""
-    d = _data(spark, root)
-    return A.top_ethnicity_by_body_style(d.units, d.persons)
+    return _reported(spark, root, "top_ethnicity_by_body_style")
 
 
 def alcohol_zip_codes(spark: SparkSession, root: str) -> DataFrame:
     """Top driver ZIP codes by alcohol-related unit-person pairs."""
-    d = _data(spark, root)
-    return A.alcohol_zip_codes(d.units, d.persons)
+    return _reported(spark, root, "alcohol_zip_codes")
 
 
 def insured_damage_rows(spark: SparkSession, root: str) -> DataFrame:
     """Damage-unit pairs with no damaged property, liability insurance and damage above level four."""
-    d = _data(spark, root)
-    return A.insured_damage_rows(d.damages, d.units)
+    return _reported(spark, root, "insured_damage_rows")
 
 
 def insured_damage_crashes(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +106,7 @@ def top_vehicle_colors(spark: SparkSession, root: str) -> DataFrame:
 
 def speeding_makes(spark: SparkSession, root: str) -> DataFrame:
     """Top makes by charge-person-unit triples of one crash."""
-    d = _data(spark, root)
-    return A.speeding_makes(d.charges, d.persons, d.units)
+    return _reported(spark, root, "speeding_makes")
 
 
 def body_style_ethnicity_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -340,8 +341,8 @@ def crash_report_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crash_report_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Runs the report into a folder fixed by the input, finishing what an earlier run left."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:16]
+    """Runs the report into a folder of its own for this input, finishing what a stopped run left."""
+    tag = re.sub(r"\W+", "-", root).strip("-")
     out = f"{shared_folder(spark)}/crashlens/report-resumable/{tag}"
     return run_report(spark, _extract(spark, root), out, "csv", resume=True).summary
 
@@ -364,7 +365,11 @@ def result_sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feed(root: str, table: str) -> dict:
-    return {"feed": root, "file_pattern": f"{table}.parquet"}
+    """The table as a feed, stored as one file or as a folder of part files.
+
+    Spark takes no single file as a feed, but it takes a pattern, which may match either.
+    """
+    return {"feed": f"{root}/[{table[0]}]{table[1:]}.parquet"}
 
 
 def stream_two_wheelers(spark: SparkSession, root: str) -> DataFrame:

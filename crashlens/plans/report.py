@@ -15,8 +15,9 @@ written: a small marker table under ``{out_root}/_report/done/{name}``
 records the run it belongs to, its row count and its answer. A run started
 with ``resume=True`` and the same arguments skips results marked complete by
 the same run and rewrites every other folder in overwrite mode, which
-replaces anything a stopped write left behind. A run without ``resume``
-starts a new run id, so markers of older runs are ignored.
+replaces anything a stopped write left behind. A finished run is closed, and a
+run over other input files (by name, size and time) never continues an older one. A
+new run has a new id, so markers of older runs are ignored.
 """
 
 from __future__ import annotations
@@ -77,8 +78,10 @@ ANALYSES: tuple[Analysis, ...] = (
 
 ANALYSIS_NAMES = tuple(a.name for a in ANALYSES)
 
-#: Rows of a table answer shown with it; the whole table is in its folder.
-SHOWN_ROWS = 20
+
+def analysis(name: str) -> Analysis:
+    """The analysis of this name."""
+    return next(a for a in ANALYSES if a.name == name)
 
 
 @dataclass
@@ -118,17 +121,26 @@ def _answer_of(
         ids_path = f"{out_root}/insured_damage_crashes"
         n = write_result(A.insured_damage_crashes(tables["damages"], tables["units"]), ids_path, fmt)
         return {"count": n, "crash_ids_path": ids_path}
-    # Ranked results are single files in rank order; only the rows the answer
-    # needs come to the driver (a top list, one key, or the first rows shown).
+    # Ranked results are single files in rank order, and small: a top list, or one row per body style.
     written = spark.read.format(fmt).option("header", "true").load(path)
     if analysis.answer == "table":
-        return {"rows": rows, "shown": [r.asDict() for r in written.take(SHOWN_ROWS)], "path": path}
+        return [r.asDict() for r in written.collect()]
     if analysis.answer == "first_key":
         first = written.take(1)
         return first[0][analysis.key] if first else None
     return [r[analysis.key] for r in written.take(rows)]
 
 
+def _input_state(tables: dict[str, DataFrame]) -> str:
+    """A digest of the names, sizes and times of all input files."""
+    files = sorted({file for table in tables.values() for file in table.inputFiles()})
+    if not files:
+        return ""
+    listed = next(iter(tables.values())).sparkSession.read.format("binaryFile").load(files)
+    state = listed.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.bit_xor("h"), F.count("h")).first()
+    return f"{state[0]}:{state[1]}"
+
+
 def run_report(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -152,16 +164,23 @@ def run_report(
         raise ValueError(f"unknown analyses {sorted(unknown)}")
 
     run_path = f"{out_root}/_report/run"
+    inputs = _input_state(tables)
+
+    def record_run(finished: bool) -> None:
+        spark.createDataFrame(
+            [(run_id, fmt, inputs, finished)], "run_id string, fmt string, inputs string, finished boolean"
+        ).coalesce(1).write.mode("overwrite").json(run_path)
+
     run_id = None
     if resume:
         previous = _read_json_rows(spark, run_path)
-        if previous and previous[0]["fmt"] == fmt:
+        if previous and previous[0].asDict() == {
+            "run_id": previous[0]["run_id"], "fmt": fmt, "inputs": inputs, "finished": False
+        }:
             run_id = previous[0]["run_id"]
     if run_id is None:
         run_id = uuid.uuid4().hex
-        spark.createDataFrame([(run_id, fmt)], "run_id string, fmt string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(run_path)
+        record_run(finished=False)
 
     def run_one(analysis: Analysis) -> tuple[int, object, bool]:
         marker = _marker_path(out_root, analysis.name)
@@ -180,6 +199,8 @@ def run_report(
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         outcomes = list(pool.map(run_one, chosen))
 
+    if len(chosen) == len(ANALYSES):
+        record_run(finished=True)
     counts = [(a.name, rows) for a, (rows, _, _) in zip(chosen, outcomes)]
     answers = {a.name: answer for a, (_, answer, _) in zip(chosen, outcomes)}
     skipped = tuple(a.name for a, (_, _, was_done) in zip(chosen, outcomes) if was_done)

@@ -46,15 +46,9 @@ def _killed_persons(persons: DataFrame) -> DataFrame:
 def monthly_crash_trend(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Current crashes and people killed per UTC calendar month of the crash."""
     current = current_crashes(crashes).select("CRASH_ID", utc_month("CRASH_TS").alias("crash_month"))
-    per_month = current.groupBy("crash_month").agg(F.count(F.lit(1)).alias("crashes"))
-    killed = (
-        _killed_persons(persons)
-        .join(current, "CRASH_ID")
-        .groupBy("crash_month")
-        .agg(F.count(F.lit(1)).alias("persons_killed"))
-    )
-    return per_month.join(killed, "crash_month", "left").select(
-        "crash_month", "crashes", F.coalesce("persons_killed", F.lit(0).cast("long")).alias("persons_killed")
+    killed = _killed_persons(persons).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_killed"))
+    return current.join(killed, "CRASH_ID", "left").groupBy("crash_month").agg(
+        F.count(F.lit(1)).alias("crashes"), F.coalesce(F.sum("_killed"), F.lit(0)).alias("persons_killed")
     )
 
 
@@ -148,7 +142,7 @@ def write_unit_facts_by_month(units: DataFrame, crashes: DataFrame, path: str) -
     """
     facts = unit_facts(units, crashes)
     facts.hint("rebalance", "crash_month").write.mode("overwrite").partitionBy("crash_month").parquet(path)
-    written = facts.sparkSession.read.parquet(path)
+    written = facts.sparkSession.read.schema(facts.schema).parquet(path)
     return written.groupBy("crash_month").agg(F.count(F.lit(1)).alias("units"))
 
 
@@ -161,39 +155,18 @@ GROUP BY 1
 
 # --- a current-state crash table kept up to date by merges ------------------------------------
 #
-# The table lives in a folder of snapshots, ``{table}/version=<n>``, each a
-# complete Parquet copy of the state, plus a small log ``{table}/_log`` with
-# one row per committed snapshot. A merge reads the newest committed
-# snapshot, writes the merged state as the next snapshot and only then
-# appends its number to the log, so a merge stopped half-way leaves the
-# table as it was. The state keeps voided crashes with their version as
-# markers; readers see :func:`visible_crashes`.
+# The table is a folder of Parquet files to which every merge appends the highest version of each crash in
+# its batch; nothing is rewritten, so a merge costs what its batch costs. Readers take the highest version per
+# crash. A batch merged twice, or replayed by a restarted stream, therefore changes nothing, and neither
+# does a late lower version. Voided versions stay in the table as markers that hide their crash.
 
 
-def _latest_snapshot(spark, table: str, before: int | None = None) -> int | None:
+def read_crash_state(spark, table: str) -> DataFrame:
+    """The highest version of every crash in the table, voided markers included."""
     try:
-        log = spark.read.parquet(f"{table}/_log")
-        if before is not None:
-            log = log.where(F.col("snapshot") < before)
-        row = log.agg(F.max("snapshot").alias("n")).first()
-    except AnalysisException:  # no log yet: the table does not exist
-        return None
-    return None if row is None or row["n"] is None else int(row["n"])
-
-
-def commit_crash_state(spark, table: str, state: DataFrame, snapshot: int) -> None:
-    """Writes ``state`` as snapshot ``snapshot`` and then logs it as committed."""
-    state.write.mode("overwrite").parquet(f"{table}/version={snapshot}")
-    spark.createDataFrame([(snapshot,)], "snapshot int").coalesce(1).write.mode("append").parquet(f"{table}/_log")
-
-
-def read_crash_state(spark, table: str, before: int | None = None) -> DataFrame:
-    """The newest committed state of a crash table (older than snapshot ``before`` if given),
-    voided markers included."""
-    snapshot = _latest_snapshot(spark, table, before)
-    if snapshot is None:
-        raise FileNotFoundError(f"no crash table at {table}")
-    return spark.read.parquet(f"{table}/version={snapshot}")
+        return latest_versions(spark.read.schema(S.CRASHES).parquet(table))
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no crash table at {table}") from error
 
 
 def visible_crashes(state: DataFrame) -> DataFrame:
@@ -201,36 +174,28 @@ def visible_crashes(state: DataFrame) -> DataFrame:
     return state.where(F.col("RPT_STATUS") != S.VOIDED)
 
 
-def create_crash_table(spark, table: str, crashes: DataFrame) -> None:
-    """Creates the table from a feed of report versions (highest version per crash, voids kept)."""
-    if _latest_snapshot(spark, table) is not None:
-        raise FileExistsError(f"crash table {table} exists; merge into it instead")
-    commit_crash_state(spark, table, latest_versions(crashes), 0)
+def append_crash_versions(table: str, batch: DataFrame) -> None:
+    """Adds a batch of report versions to the table, which is created if need be."""
+    latest_versions(batch).select(*S.CRASHES.names).write.mode("append").parquet(table)
 
 
-def merged_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """The state after applying ``batch``: a crash takes an incoming version only when it is
-    higher than the one held, so repeated or late lower versions change nothing."""
-    incoming = latest_versions(batch).withColumn("_incoming", F.lit(1))
-    held = state.select(*batch.columns).withColumn("_incoming", F.lit(0))
-    w = Window.partitionBy("CRASH_ID").orderBy(F.col("REPORT_VERSION").desc(), F.col("_incoming").asc())
-    both = held.unionByName(incoming)
-    return both.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos", "_incoming")
+def create_crash_table(spark, table: str, crashes: DataFrame) -> None:
+    """Creates the table from a feed of report versions (highest version per crash, voids kept)."""
+    latest_versions(crashes).select(*S.CRASHES.names).write.mode("error").parquet(table)
 
 
 def merge_crash_versions(spark, table: str, batch: DataFrame) -> DataFrame:
-    """Merges a batch of report versions into the table in one step; returns the visible state.
-
-    Merging the same batch again leaves the content unchanged.
-    """
-    snapshot = _latest_snapshot(spark, table)
-    if snapshot is None:
-        raise FileNotFoundError(f"no crash table at {table}")
-    state = spark.read.parquet(f"{table}/version={snapshot}")
-    commit_crash_state(spark, table, merged_state(state, batch), snapshot + 1)
+    """Merges a batch of report versions into the existing table; returns the visible state."""
+    read_crash_state(spark, table)
+    append_crash_versions(table, batch)
     return visible_crashes(read_crash_state(spark, table))
 
 
+def compact_crash_table(spark, table: str, into: str) -> None:
+    """Copies the table to the new folder ``into`` with one row per crash, when many merges have made it large."""
+    create_crash_table(spark, into, read_crash_state(spark, table))
+
+
 #: Crash attributes whose revision by a later report version is tracked.
 REVISED_ATTRIBUTES = (
     "CRASH_TS", "RPT_CNTY_ID", "RPT_CITY_ID", "CRASH_SPEED_LIMIT", "WTHR_COND_ID", "LIGHT_COND_ID",

@@ -9,6 +9,8 @@ must be shared storage (HDFS, S3, ...) visible to every executor.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -76,13 +78,17 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The shared working folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the folder given to ``SparkContext.setCheckpointDir``.
-    Raises when the session names neither: a machine-local fallback would be
-    lost with its executor on a cluster.
+    Falls back to the folder given to ``SparkContext.setCheckpointDir``. A session that names
+    neither gets a temporary folder if it runs on this machine alone; on a cluster that folder
+    would be lost with its executor, so the job fails with a clear error.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+        folder = tempfile.mkdtemp(prefix="crashlens-")
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

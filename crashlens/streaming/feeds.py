@@ -6,10 +6,11 @@ restart neither loses nor doubles:
 
 * row outputs use the file sink, whose commit log makes every micro-batch
   appear exactly once;
-* tables that are replaced as a whole after each batch (running counts,
-  rankings, the current crash state) are written by ``foreachBatch`` as a
-  numbered snapshot per batch plus a commit log, so replaying a batch after a
-  failure rewrites the same snapshot with the same content.
+* tables that are replaced as a whole after each batch (running counts and
+  rankings) are written by ``foreachBatch`` as a new snapshot plus a commit log;
+  a batch replayed after a failure adds a snapshot with the same content;
+* the crash table takes the versions of each batch and keeps the highest, so a
+  replayed batch changes nothing.
 
 ``run_*`` functions start a query and return its handle; pass
 ``available_now=True`` to process what the feed holds and stop, which is
@@ -31,13 +32,7 @@ from crashlens import schema as S
 from crashlens.functions.predicates import utc_day
 from crashlens.operators.ranking import among_top, top_k
 from crashlens.plans import analyses as A
-from crashlens.plans.versions import (
-    commit_crash_state,
-    create_crash_table,
-    merged_state,
-    read_crash_state,
-    visible_crashes,
-)
+from crashlens.plans.versions import append_crash_versions, read_crash_state, visible_crashes
 
 
 def read_feed(
@@ -47,7 +42,7 @@ def read_feed(
     files_per_batch: int | None = None,
     file_pattern: str | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files in folder ``path``, with ``table``'s declared schema.
+    """A streaming DataFrame over the Parquet files in ``path``, a folder or a pattern, with ``table``'s declared schema.
 
     ``file_pattern`` (a glob such as ``units-*.parquet``) limits the feed to
     matching file names; ``files_per_batch`` caps the files per micro-batch.
@@ -76,27 +71,36 @@ def _fixed_table(spark: SparkSession, df: DataFrame, checkpoint: str) -> DataFra
 # --- snapshot tables written from foreachBatch --------------------------------------------------
 
 
-def write_snapshot(df: DataFrame, table: str, batch_id: int) -> None:
-    """Writes ``df`` as snapshot ``batch_id`` of ``table`` and then logs it as committed."""
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{table}/_log").agg(F.max("snapshot")).first()[0]
+    except AnalysisException:  # no log yet
+        return None
+
+
+def write_snapshot(df: DataFrame, table: str) -> None:
+    """Writes ``df`` as the next snapshot of ``table`` and then logs it as committed.
+
+    Snapshots are numbered by the table, not by the stream's batches, which start again with a new checkpoint.
+    """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(f"{table}/_log")
+    latest = _latest_snapshot(spark, table)
+    number = 0 if latest is None else latest + 1
+    df.write.mode("overwrite").parquet(f"{table}/snapshot={number}")
+    spark.createDataFrame([(number,)], "snapshot long").coalesce(1).write.mode("append").parquet(f"{table}/_log")
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot of ``table``, or an empty table before the first batch."""
-    try:
-        latest = spark.read.parquet(f"{table}/_log").agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        latest = None
+    latest = _latest_snapshot(spark, table)
     if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table}/batch={latest}")
+    return spark.read.schema(schema).parquet(f"{table}/snapshot={latest}")
 
 
 def _snapshot_sink(table: str, shape: Callable[[DataFrame], DataFrame] = lambda d: d):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(shape(batch), table, batch_id)
+        write_snapshot(shape(batch), table)
 
     return sink
 
@@ -146,30 +150,27 @@ def run_color_counts(
 def run_crash_upsert(
     spark: SparkSession, feed: str, table: str, checkpoint: str, available_now: bool = True, files_per_batch=None, file_pattern=None
 ) -> StreamingQuery:
-    """Upserts each batch of report versions into the crash table at ``table``.
+    """Upserts each batch of report versions into the crash table at ``table``, new or existing.
 
     A crash takes an incoming version only when it is higher than the one
     held; voided crashes stay in the table as markers. Applying a batch
     twice gives the same state, so a replayed batch after a restart is
     harmless.
     """
-    try:
-        read_crash_state(spark, table)
-    except FileNotFoundError:
-        create_crash_table(spark, table, spark.createDataFrame([], S.CRASHES))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Snapshot n + 1 holds the state after batch n; a replayed batch starts
-        # again from the snapshot before it and rewrites the same result.
-        state = read_crash_state(spark, table, before=batch_id + 1)
-        commit_crash_state(spark, table, merged_state(state, batch), batch_id + 1)
+        append_crash_versions(table, batch)
 
     crashes = read_feed(spark, feed, "crashes", files_per_batch, file_pattern)
     return _start(crashes.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def read_current_crashes(spark: SparkSession, table: str) -> DataFrame:
-    return visible_crashes(read_crash_state(spark, table))
+    """The visible crashes of the table; none before the first batch."""
+    try:
+        return visible_crashes(read_crash_state(spark, table))
+    except FileNotFoundError:
+        return spark.createDataFrame([], S.CRASHES)
 
 
 # --- daily first-report counts -------------------------------------------------------------------

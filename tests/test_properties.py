@@ -8,7 +8,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crashlens import jobs
 from crashlens.operators.pairs import combination_count
 from crashlens.operators.ranking import top_k
 from crashlens.plans import analyses as A
@@ -76,6 +75,7 @@ def test_plan_has_no_cartesian_product_or_python(spark, sf0001, name):
 
 
 def test_filters_reach_the_scan(spark, sf0001):
-    plan = jobs.fatal_no_airbag_makes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    data = CrashDataset(spark, sf0001)
+    plan = A.fatal_no_airbag_makes(data.units, data.persons)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(PRSN_INJRY_SEV_ID), IsNotNull(PRSN_AIRBAG_ID), EqualTo(PRSN_INJRY_SEV_ID,KILLED)" in plan
     assert "ReadSchema: struct<CRASH_ID:bigint,VEH_MAKE_ID:string>" in plan

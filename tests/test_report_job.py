@@ -52,9 +52,22 @@ def test_report_resumes_after_a_stop(spark, sf001, tmp_path):
     assert dict(rows_of(resumed.summary)) == dict(duck(sf001).execute(REPORT_ROW_COUNTS_SQL).fetchall())
     assert "part-99999-stale.csv" not in os.listdir(f"{out}/licensed_hit_and_run")
     again = run_report(spark, tables, out, resume=True)
-    assert set(again.skipped) == set(ANALYSIS_NAMES)
-    fresh = run_report(spark, tables, out)
-    assert fresh.skipped == ()
+    assert again.skipped == ()  # the run before had finished
+
+
+def test_changed_input_starts_a_new_run(spark, sf001, sf0001, tmp_path):
+    out = str(tmp_path / "report")
+    run_report(spark, _tables(spark, sf0001), out, only=ANALYSIS_NAMES[:2])
+    resumed = run_report(spark, _tables(spark, sf001), out, resume=True)
+    assert resumed.skipped == ()
+    assert dict(rows_of(resumed.summary)) == dict(duck(sf001).execute(REPORT_ROW_COUNTS_SQL).fetchall())
+
+
+def test_whole_table_is_the_answer(spark, sf001, tmp_path):
+    name = "top_ethnicity_by_body_style"
+    result = run_report(spark, _tables(spark, sf001), str(tmp_path), only=[name])
+    expected = duck(sf001).execute(A.TOP_ETHNICITY_BY_BODY_STYLE_SQL).fetchall()
+    assert sorted(tuple(r.values()) for r in result.answers[name]) == sorted(expected)
 
 
 def test_missing_required_column_fails_clearly(spark, sf001):

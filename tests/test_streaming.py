@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crashlens import jobs
 from crashlens.plans import analyses as A
 from crashlens.plans import questions as Q
 from crashlens.plans import versions as V
@@ -122,3 +123,40 @@ def test_licensed_hit_and_run_stream(spark, data, sf0001, tmp_path):
     )
     got = Counter(rows_of(spark.read.parquet(out)))
     assert got == Counter(duck(sf0001).execute(Q.HIT_AND_RUN_LICENSED_UNITS_SQL).fetchall())
+
+
+STREAMS = {
+    jobs.stream_two_wheelers: A.TWO_WHEELERS_SQL,
+    jobs.stream_vehicle_color_counts: feeds.COLOR_COUNTS_SQL,
+    jobs.stream_crash_upsert: V.CURRENT_CRASHES_SQL,
+    jobs.stream_daily_crash_counts: feeds.DAILY_COUNTS_SQL,
+    jobs.stream_speeding_makes: A.SPEEDING_MAKES_SQL,
+    jobs.stream_licensed_hit_and_run: Q.HIT_AND_RUN_LICENSED_UNITS_SQL,
+}
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_tables_of_part_files_are_feeds(spark, sf0001, tmp_path, job):
+    for table in ("units", "persons", "charges", "crashes"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert_matches_sql(job(spark, str(tmp_path)), STREAMS[job], sf0001)
+
+
+def test_streams_continue_existing_tables(spark, data, sf0001, tmp_path):
+    """A stream takes over a merged crash table, then a new checkpoint takes over from the stream."""
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    chunks = _chunks(data.crashes, 4, order="LOAD_TS")
+    V.create_crash_table(spark, table, chunks[0])
+    V.merge_crash_versions(spark, table, chunks[1])
+    _feed_in_batches(chunks[2:3], feed, lambda: _queries(feeds.run_crash_upsert(spark, feed, table, str(tmp_path / "a"))))
+    _feed_in_batches(chunks[3:], feed, lambda: _queries(feeds.run_crash_upsert(spark, feed, table, str(tmp_path / "b"))))
+    assert_matches_sql(feeds.read_current_crashes(spark, table), V.CURRENT_CRASHES_SQL, sf0001)
+    V.compact_crash_table(spark, table, table + "-compact")
+    assert_matches_sql(feeds.read_current_crashes(spark, table + "-compact"), V.CURRENT_CRASHES_SQL, sf0001)
+
+
+def test_new_checkpoint_replaces_old_counts(spark, data, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for number, chunk in enumerate(_chunks(data.units, 2)):
+        _feed_in_batches([chunk], feed, lambda: _queries(feeds.run_color_counts(spark, feed, out, str(tmp_path / f"ck{number}"))))
+    assert feeds.read_snapshot(spark, out, feeds.COLOR_COUNTS).agg(F.sum("count")).first()[0] == data.units.count()
