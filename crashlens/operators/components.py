@@ -28,16 +28,11 @@ from pyspark.sql import functions as F
 from crashlens.session import ensure_checkpoint_dir
 
 
-class NotConvergedError(RuntimeError):
-    """Label propagation did not reach its fixed point within the allowed rounds."""
-
-
-def component_labels(edges: DataFrame, node: str, link: str, max_rounds: int = 200) -> DataFrame:
+def component_labels(edges: DataFrame, node: str, link: str) -> DataFrame:
     """``(node, label)`` for every node of ``edges``; label = smallest node of its component.
 
     ``edges`` holds ``(node, link)`` pairs; nodes sharing a link are
-    connected. ``node`` must be an integer. Raises :class:`NotConvergedError`
-    rather than return labels that are not final.
+    connected. ``node`` must be an integer. Rounds go on until no label changes.
 
     Labels never increase, so a round changed nothing exactly when the sum of
     all labels stayed the same; that sum is observed while the round's labels
@@ -50,7 +45,7 @@ def component_labels(edges: DataFrame, node: str, link: str, max_rounds: int = 2
     labels = None
     previous = None
     try:
-        for _ in range(max_rounds):
+        while True:
             if labels is None:
                 # First round: each link's smallest node, spread to the link's nodes.
                 per_link = edges.groupBy(link).agg(F.min(node).alias("link_label"))
@@ -71,13 +66,19 @@ def component_labels(edges: DataFrame, node: str, link: str, max_rounds: int = 2
             previous = current
     finally:
         edges.unpersist()
-    raise NotConvergedError(f"labels still changing after {max_rounds} rounds")
 
 
-def vin_linked_crash_groups(units: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Every crash with a non-NULL VIN, its group (smallest crash ID) and the group's size."""
-    labels = component_labels(units.select("CRASH_ID", "VIN"), "CRASH_ID", "VIN", max_rounds)
+def vin_linked_crash_groups(units: DataFrame) -> DataFrame:
+    """Every crash with a non-NULL VIN, its group (smallest crash ID) and the group's size.
+
+    Few vehicles appear in more than one crash, and only those link crashes, so only they go through the
+    rounds. All other crashes are groups of one.
+    """
+    seen = units.where(F.col("VIN").isNotNull()).select("CRASH_ID", "VIN").distinct()
+    repeated = seen.groupBy("VIN").agg(F.count(F.lit(1)).alias("crashes")).where("crashes > 1").select("VIN")
+    labels = component_labels(seen.join(repeated, "VIN"), "CRASH_ID", "VIN")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "CRASH_ID", F.col("label").alias("group_id"), "group_size"
+    linked = labels.join(sizes, "label")
+    return seen.select("CRASH_ID").distinct().join(linked, "CRASH_ID", "left").select(
+        "CRASH_ID", F.coalesce("label", "CRASH_ID").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

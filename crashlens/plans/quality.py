@@ -100,11 +100,17 @@ def dedup_write(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -
     """Writes each table without its exact repeated rows to ``{root}/{name}``; reports the copies removed."""
     rows = []
     for name, df in tables.items():
-        seen, kept = Observation(f"in_{name}"), Observation(f"out_{name}")
-        counted_in = df.observe(seen, F.count(F.lit(1)).alias("n"))
-        deduped = counted_in.distinct().observe(kept, F.count(F.lit(1)).alias("n"))
-        deduped.write.mode("overwrite").format(fmt).save(f"{root}/{name}")
-        n_in, n_out = seen.get["n"], kept.get["n"]
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        if copies.isEmpty():
+            df.write.mode("overwrite").format(fmt).save(f"{root}/{name}")
+            rows.append((name, 0, 0, 0))
+            continue
+        # Counted in the writing tasks, of which a repeated one counts once.
+        counts = Observation(f"copies_{name}")
+        copies.observe(counts, F.sum("_copies").alias("n_in"), F.count(F.lit(1)).alias("n_out")).drop("_copies").write.mode(
+            "overwrite"
+        ).format(fmt).save(f"{root}/{name}")
+        n_in, n_out = counts.get["n_in"], counts.get["n_out"]
         rows.append((name, n_in, n_out, n_in - n_out))
     spark = next(iter(tables.values())).sparkSession
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint, repeats bigint")

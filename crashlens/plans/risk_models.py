@@ -49,7 +49,7 @@ def person_vehicle_rows(persons: DataFrame, units: DataFrame) -> DataFrame:
 def _features(df: DataFrame) -> DataFrame:
     codes = [F.coalesce(F.col(c), F.lit(MISSING)).alias(c) for c in PERSON_CODES + UNIT_CODES]
     year = F.col("VEH_MOD_YEAR")
-    plausible_year = year.between(1900, 2030)
+    plausible_year = ~year.isin(0, 9999)
     numbers = [
         F.coalesce(F.col("PRSN_AGE").cast("double"), F.lit(0.0)).alias("age"),
         F.col("PRSN_AGE").isNull().cast("double").alias("age_missing"),
@@ -95,6 +95,8 @@ def _risk(
     labelled = _features(rows.where(positive | negative)).withColumn("label", positive.cast("double"))
     train = labelled.where(~held_out())
     test = labelled.where(held_out())
+    if train.isEmpty() or test.isEmpty():
+        return test.select(*PERSON_KEY, F.lit(None).cast("double").alias(out)).limit(0)
     fitted: PipelineModel = risk_pipeline().fit(train)
     # The fitted model is kept in the shared folder and scoring uses the saved
     # copy. A loaded model has no training summary, which holds the session
