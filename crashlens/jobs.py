@@ -21,6 +21,7 @@ from crashlens.plans import quality as QA
 from crashlens.plans import breakdowns as B
 from crashlens.plans import conditions as C
 from crashlens.plans import questions as Q
+from crashlens.plans import vehicles_and_people as P
 from crashlens.plans import versions as V
 from crashlens.plans.report import analysis, run_report
 from crashlens.plans.risk_models import fatality_risk, injury_risk
@@ -671,3 +672,34 @@ def driver_age_speeding_share(spark: SparkSession, root: str) -> DataFrame:
 def night_crash_share_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Share of current crashes in the dark per reporting county and month."""
     return C.night_crash_share_by_county(_data(spark, root).crashes)
+
+
+# --- histories, hours, repeat vehicles and publication -------------------------------------
+
+
+def _written(spark: SparkSession, result: DataFrame, job: str) -> DataFrame:
+    """Writes a result to a fresh folder as Parquet and returns the written rows."""
+    path = run_folder(spark, job)
+    result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def crash_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the table of report versions with the time each was in force."""
+    return _written(spark, V.crash_state_history(_data(spark, root).crashes), "crash_state_history")
+
+
+def fatal_crash_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Current and fatal crashes per weekday and hour."""
+    d = _data(spark, root)
+    return V.fatal_crash_hours(d.crashes, d.persons)
+
+
+def repeat_vehicle_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Casualties in crashes of vehicles seen in several crashes, against those seen once."""
+    return P.repeat_vehicle_outcomes(_data(spark, root).units)
+
+
+def person_public_release(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the person table for publication, in which nobody stands out."""
+    return _written(spark, P.person_public_release(_data(spark, root).persons), "person_public_release")

@@ -242,3 +242,52 @@ FROM (SELECT {c}, lag({c}) OVER (PARTITION BY CRASH_ID ORDER BY REPORT_VERSION)
 WHERE prev_version IS NOT NULL"""
     for c in REVISED_ATTRIBUTES
 )
+
+
+def crash_state_history(crashes: DataFrame) -> DataFrame:
+    """When each report version was in force: from its load until any higher version was loaded.
+
+    A version that arrives after a higher one, or with it, was never in force. Voided versions end the one
+    before them and give no row. ``valid_to`` is NULL for versions still in force.
+    """
+    higher = Window.partitionBy("CRASH_ID").orderBy(F.desc("REPORT_VERSION")).rowsBetween(Window.unboundedPreceding, -1)
+    versions = crashes.dropDuplicates(["CRASH_ID", "REPORT_VERSION"]).withColumn("valid_to", F.min("LOAD_TS").over(higher))
+    return versions.where(
+        (F.col("RPT_STATUS") != S.VOIDED) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("LOAD_TS")))
+    ).select(*[c for c in crashes.columns if c != "LOAD_TS"], F.col("LOAD_TS").alias("valid_from"), "valid_to")
+
+
+CRASH_STATE_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (CRASH_ID, REPORT_VERSION) * FROM crashes),
+     h AS (SELECT *, (SELECT MIN(x.LOAD_TS) FROM v x WHERE x.CRASH_ID = v.CRASH_ID AND x.REPORT_VERSION > v.REPORT_VERSION) AS valid_to
+           FROM v)
+SELECT * EXCLUDE (LOAD_TS, valid_to), LOAD_TS AS valid_from, valid_to FROM h
+WHERE RPT_STATUS <> 'VOIDED' AND (valid_to IS NULL OR valid_to > LOAD_TS)
+"""
+
+
+def fatal_crash_hours(crashes: DataFrame, persons: DataFrame) -> DataFrame:
+    """Current crashes, and those in which someone was killed, per UTC weekday (1 = Monday) and hour."""
+    hours = F.floor(F.unix_micros("CRASH_TS") / F.lit(3_600_000_000))
+    killed = persons.where(F.col("PRSN_INJRY_SEV_ID") == S.KILLED).select("CRASH_ID", F.lit(1).alias("_fatal")).distinct()
+    return (
+        current_crashes(crashes)
+        .select(
+            "CRASH_ID",
+            (F.pmod(F.floor(hours / 24) + 3, F.lit(7)) + 1).cast("int").alias("weekday"),  # 1970 began on a Thursday
+            F.pmod(hours, F.lit(24)).cast("int").alias("hour"),
+        )
+        .join(killed, "CRASH_ID", "left")
+        .groupBy("weekday", "hour")
+        .agg(F.count(F.lit(1)).alias("crashes"), F.count("_fatal").alias("fatal_crashes"))
+        .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes"))
+    )
+
+
+FATAL_CRASH_HOURS_SQL = f"""
+SELECT CAST(isodow(CRASH_TS AT TIME ZONE 'UTC') AS INT) AS weekday, CAST(hour(CRASH_TS AT TIME ZONE 'UTC') AS INT) AS hour,
+       COUNT(*) AS crashes, COUNT(*) FILTER (fatal) AS fatal_crashes, COUNT(*) FILTER (fatal) / COUNT(*) AS fatal_share
+FROM (SELECT CRASH_TS, CRASH_ID IN (SELECT CRASH_ID FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS fatal
+      FROM ({CURRENT_CRASHES_SQL}))
+GROUP BY 1, 2
+"""
