@@ -14,13 +14,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from crashlens.llm.subwords import ChunkEncoder, byte_characters, text_slices
-from crashlens.llm.tables import whole_text
+from crashlens.llm.subwords import BatchFunction, ChunkEncoder, byte_characters, text_slices, texts_of
 
 #: How the published vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,8 +72,8 @@ def character_starts(text: bytes, lengths: np.ndarray) -> np.ndarray:
     return character[np.cumsum(lengths) - lengths]
 
 
-def encode_bytes(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``(doc_id, token_ids, char_starts)`` of every document.
+def encode_bytes(documents: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
+    """``(doc_id, token_ids, char_starts)`` of every document, and with ``decode`` also what :func:`decode_bytes` adds.
 
     Both columns are binary, with four bytes (little-endian, unsigned) for each token: its id, and the position
     of the character, counted in code points, in which it begins. Tokens that share a character begin at the
@@ -96,9 +96,11 @@ def encode_bytes(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                     names=["doc_id", "token_ids", "char_starts"],
                 )
 
-    return documents.select("doc_id", whole_text().alias("text")).mapInArrow(
-        encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, token_ids binary, char_starts binary"
-    )
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, token_ids binary, char_starts binary"
+    if not decode:
+        return texts_of(documents).mapInArrow(encode, schema)
+    back = _decoding(definition, 1)
+    return texts_of(documents).mapInArrow(lambda batches: back(encode(batches)), f"{schema}, decoded binary")
 
 
 @lru_cache(maxsize=1)
@@ -106,16 +108,8 @@ def _decoder(definition: str) -> list[bytes]:
     return token_bytes(Tokenizer.from_str(definition))
 
 
-def decode_bytes(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``tokens`` with the column ``decoded``: the bytes that its ``token_ids`` stand for.
-
-    Ids cut from a longer text may begin or end within a character; ``decoded`` then holds a part of
-    it, and :func:`decoded_text` shows U+FFFD in its place. NULL ids decode to NULL. An earlier column
-    ``decoded`` is replaced.
-    """
-    definition = tokens.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    tokens = tokens.drop("decoded")
-    place = tokens.columns.index("token_ids")
+def _decoding(definition: Broadcast, place: int) -> BatchFunction:
+    """Adds the column ``decoded`` to batches with token ids in column ``place``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _decoder(definition.value)
@@ -129,7 +123,22 @@ def decode_bytes(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 [*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"]
             )
 
-    return tokens.mapInArrow(decode, StructType([*tokens.schema.fields, StructField("decoded", BinaryType())]))
+    return decode
+
+
+def decode_bytes(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``tokens`` with the column ``decoded``: the bytes that its ``token_ids`` stand for.
+
+    Ids cut from a longer text may begin or end within a character; ``decoded`` then holds a part of
+    it, and :func:`decoded_text` shows U+FFFD in its place. NULL ids decode to NULL. An earlier column
+    ``decoded`` is replaced.
+    """
+    definition = tokens.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    tokens = tokens.drop("decoded")
+    return tokens.mapInArrow(
+        _decoding(definition, tokens.columns.index("token_ids")),
+        StructType([*tokens.schema.fields, StructField("decoded", BinaryType())]),
+    )
 
 
 def decoded_text(column: str = "decoded"):

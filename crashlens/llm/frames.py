@@ -30,6 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.subwords import BatchFunction, texts_of
+
 DOCUMENTS_MAGIC = 0x184D2A50
 SEEK_TABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
@@ -109,12 +111,15 @@ def _open(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path)
 
 
-def write_frames(tokens: DataFrame, folder: str, largest_id: int = (1 << 32) - 1) -> None:
+def write_frames(
+    tokens: DataFrame, folder: str, largest_id: int = (1 << 32) - 1, tokenize: BatchFunction | None = None
+) -> None:
     """Writes ``(doc_id, token_ids)`` rows to files in the new ``folder``, which all executors must share.
 
     Each partition becomes one file, so ``tokens`` must be partitioned by ranges of ``doc_id`` and sorted by
     it within each (``repartitionByRange`` and ``sortWithinPartitions``). Ids take two bytes
-    when ``largest_id`` allows it.
+    when ``largest_id`` allows it. With ``tokenize`` (see :func:`crashlens.llm.subwords.word_tokens`), ``tokens`` holds
+    ``(doc_id, text)`` instead.
 
     NULL ids count as no tokens. A NULL ``doc_id`` comes first; repeated rows are all written. An empty input
     writes an empty manifest. Other columns are ignored.
@@ -123,7 +128,7 @@ def write_frames(tokens: DataFrame, folder: str, largest_id: int = (1 << 32) - 1
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, name, total = None, f"{uuid.uuid4().hex}.zst", 0
-        for batch in batches:
+        for batch in tokenize(batches) if tokenize else batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if writer is None:
                     system, path = _open(f"{folder}/{name}")
@@ -139,7 +144,8 @@ def write_frames(tokens: DataFrame, folder: str, largest_id: int = (1 << 32) - 1
                  "documents": pa.array([len(writer.doc_ids)], pa.int64()), "tokens": pa.array([total], pa.int64())}
             )
 
-    tokens.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(
+    rows = texts_of(tokens) if tokenize else tokens.select("doc_id", "token_ids")
+    rows.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
         write, "file string, place long, documents long, tokens long"
     ).write.parquet(f"{folder}/manifest")
 

@@ -18,8 +18,7 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encodes every document with byte-level BPE and decodes it; returns digests of ids, text and offsets."""
     tokenizer = byte_bpe.byte_tokenizer(byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)))
-    encoded = byte_bpe.encode_bytes(corpus_table(spark, root, "documents"), tokenizer)
-    return byte_bpe.decode_bytes(encoded, tokenizer).select(
+    return byte_bpe.encode_bytes(corpus_table(spark, root, "documents"), tokenizer, decode=True).select(
         "doc_id", subwords.token_count().alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), F.crc32("char_starts").alias("char_starts_crc32"),
     )
@@ -43,8 +42,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _packed(documents: DataFrame) -> DataFrame:
-    tokens = subwords.encode_words(documents, tokenizer_file(WORD_TOKENIZER), PACKED_END)
-    return packing.pack_sequences(tokens).select(
+    tokenize = subwords.word_tokens(documents.sparkSession, tokenizer_file(WORD_TOKENIZER), PACKED_END)
+    return packing.pack_sequences(documents, tokenize=tokenize).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
@@ -77,9 +76,9 @@ def _graded(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Writes the tokens of all documents to files in ascending ``doc_id`` order and reads them back."""
-    folder = f"{run_folder(spark, 'token_files')}"
+    folder = run_folder(spark, "token_files")
     ordered = corpus_table(spark, root, "documents").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    frames.write_frames(subwords.encode_words(ordered, tokenizer_file(WORD_TOKENIZER), FILE_END), folder, WORD_IDS - 1)
+    frames.write_frames(ordered, folder, WORD_IDS - 1, subwords.word_tokens(spark, tokenizer_file(WORD_TOKENIZER), FILE_END))
     return frames.read_frames(spark, folder).select(
         "doc_id", "start", subwords.token_count().alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
     )

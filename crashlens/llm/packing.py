@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from crashlens.llm.subwords import BatchFunction, texts_of
+
 #: Cost of one token's attention to another, with a token's linear work as the unit.
 QUADRATIC = 1 / 8192
 
@@ -61,10 +63,13 @@ def powers_of_two(total: int) -> list[int]:
 
 
 def pack_sequences(
-    tokens: DataFrame, capacity: int = 4096, window_tokens: int = 1 << 20, quadratic: float = QUADRATIC
+    tokens: DataFrame, capacity: int = 4096, window_tokens: int = 1 << 20, quadratic: float = QUADRATIC,
+    tokenize: BatchFunction | None = None,
 ) -> DataFrame:
     """Packs ``(doc_id, token_ids)`` rows into sequences; one row per piece of a document.
 
+    With ``tokenize`` (see :func:`crashlens.llm.subwords.word_tokens`), ``tokens`` holds ``(doc_id, text)`` instead.
+
     Returns ``doc_id``; ``start``, the document's tokens before the piece; ``length``; ``doc_tokens``,
     the document's length; ``sequence_id`` and ``offset``, the piece's place; and ``token_ids``, its
     ids. Every id is in exactly one piece. Sequences hold ``capacity`` tokens (a power of two); the
@@ -100,7 +105,7 @@ def pack_sequences(
             )
 
         schema = None
-        for batch in batches:
+        for batch in tokenize(batches) if tokenize else batches:
             if schema is None:
                 schema = pa.schema(
                     [("doc_id", batch.column(0).type), *((c, pa.int64()) for c in
@@ -120,7 +125,8 @@ def pack_sequences(
             yield close(last=True)
 
     key = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "token_ids").mapInArrow(
+    rows = texts_of(tokens) if tokenize else tokens.select("doc_id", "token_ids")
+    return rows.mapInArrow(
         pack,
         f"doc_id {key}, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary",
     )

@@ -17,7 +17,7 @@ from functools import lru_cache
 from itertools import filterfalse
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,7 +26,7 @@ from crashlens.llm.tables import whole_text
 #: Characters of text that are cut into chunks at a time.
 SLICE_CHARACTERS = 1_000_000
 #: Chunks that a worker stores before it starts a new store; chunks still in use move over from the old one.
-STORE_CHUNKS = 350_000
+STORE_CHUNKS = 250_000
 #: Chunks given to the library at a time.
 BATCH_CHUNKS = 2_000
 
@@ -132,18 +132,22 @@ def text_slices(texts: pa.Array, limit: int = SLICE_CHARACTERS) -> Iterator[tupl
         yield first, run
 
 
-def encode_words(documents: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
-    """``(doc_id, token_ids)`` of every document, in the order of its rows.
+#: Turns the batches of a task into others.
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    ``tokenizer_path`` names a ``tokenizers`` file whose tokenizer drops white space. The
-    driver reads it, so workers need no access to the path. Names of special tokens in
-    a text are ordinary text. ``end_id`` is appended to each document.
 
-    A NULL text counts as empty. A NULL ``doc_id`` and repeated rows are kept as they are. Other
-    columns are ignored.
+def texts_of(documents: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` with NULL texts as empty ones."""
+    return documents.select("doc_id", whole_text().alias("text"))
+
+
+def word_tokens(spark: SparkSession, tokenizer_path: str, end_id: int | None = None) -> BatchFunction:
+    """A function from ``(doc_id, text)`` to ``(doc_id, token_ids)`` batches; see :func:`encode_words`.
+
+    Operators that use token ids in Python call it in their own tasks, so the ids need not pass through another process.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        definition = spark.sparkContext.broadcast(file.read())
     end = b"" if end_id is None else array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +159,22 @@ def encode_words(documents: DataFrame, tokenizer_path: str, end_id: int | None =
                     [batch.column(0).slice(first, len(texts)), ids], names=["doc_id", "token_ids"]
                 )
 
-    return documents.select("doc_id", whole_text().alias("text")).mapInArrow(
-        encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, token_ids binary"
+    return encode
+
+
+def encode_words(documents: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
+    """``(doc_id, token_ids)`` of every document, in the order of its rows.
+
+    ``tokenizer_path`` names a ``tokenizers`` file whose tokenizer drops white space. The
+    driver reads it, so workers need no access to the path. Names of special tokens in
+    a text are ordinary text. ``end_id`` is appended to each document.
+
+    A NULL text counts as empty. A NULL ``doc_id`` and repeated rows are kept as they are. Other
+    columns are ignored.
+    """
+    return texts_of(documents).mapInArrow(
+        word_tokens(documents.sparkSession, tokenizer_path, end_id),
+        f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, token_ids binary",
     )
 
 

@@ -72,6 +72,8 @@ def check_bytes(documents, ranks):
             position += len(token)
         expected[(row.doc_id, tuple(ids), text.encode(), tuple(starts))] += 1
     assert got == expected
+    both = byte_bpe.encode_bytes(documents, tokenizer, decode=True)
+    assert both.exceptAll(decoded.select(both.columns)).isEmpty()
 
 
 def test_byte_encoding_equals_the_other_library(odd_documents, ranks):
@@ -235,6 +237,10 @@ def test_document_token_counts(odd_documents, no_documents, ranks):
 
 
 def test_digest_columns(spark, sf0001, words):
+    pieces = jobs.packed_sequences(spark, sf0001)
+    tokens = subwords.encode_words(corpus_table(spark, sf0001, "documents"), tokenizer_file(jobs.WORD_TOKENIZER), 2)
+    place = ["doc_id", "start", "length", "doc_tokens", "offset"]
+    assert pieces.select(place).exceptAll(packing.pack_sequences(tokens).select(place)).isEmpty()
     row = jobs.token_files(spark, sf0001).orderBy("doc_id").first()
     text = corpus_table(spark, sf0001, "documents").orderBy("doc_id").first().text
     assert row.ids_crc32 == zlib.crc32(np.array([*words(text), 1], "<u4").tobytes())
