@@ -102,17 +102,17 @@ def sketches(documents: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """``(doc_id, copies, buckets)`` of every set with company: its buckets by band, of those with equal members one."""
-    placed = sets.select("doc_id", "copies", F.posexplode("bands").alias("band", "value"))
+    """``(set_id, doc_id, copies, buckets)`` of every set with company: its buckets by band, of those with equal members one."""
+    placed = sets.select("set_id", "doc_id", "copies", F.posexplode("bands").alias("band", "value"))
     buckets = (
         placed.groupBy("band", "value")
-        .agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("a"),
-             F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("b"))
+        .agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("a"),
+             F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("b"))
         .where("members > 1")
         .groupBy("members", "a", "b").agg(F.min(F.struct("band", "value")).alias("bucket"))
         .select("bucket.band", "bucket.value", "members")
     )
-    return placed.join(buckets, ["band", "value"]).groupBy("doc_id", "copies").agg(
+    return placed.join(buckets, ["band", "value"]).groupBy("set_id", "doc_id", "copies").agg(
         F.sort_array(F.collect_list(F.struct("band", "value", "members"))).alias("buckets")
     )
 
@@ -136,7 +136,8 @@ class _Links:
 
 def compare_sets(table: pa.Table, threshold: float) -> pa.Table:
     """Verifies the pairs of one bucket, or of two of its blocks; see :func:`near_duplicates`."""
-    table = table.sort_by("doc_id")
+    rows = {set_id: row for row, set_id in enumerate(table["set_id"].to_pylist())}  # repeated rows bring a set again
+    table = table.take(list(rows.values())).sort_by("doc_id")
     ids = table["doc_id"].to_numpy()
     copies = table["copies"].to_numpy()
     block = table["block"].to_numpy()
@@ -168,7 +169,7 @@ def compare_sets(table: pa.Table, threshold: float) -> pa.Table:
             components.join(x, y)
     linked = np.flatnonzero(links)
     return pa.table({
-        "doc_id": ids[linked], "root": ids[[components.find(x) for x in linked.tolist()]] if len(linked) else ids[:0],
+        "set_id": table["set_id"].take(pa.array(linked)), "doc_id": ids[linked], "root": ids[[components.find(x) for x in linked.tolist()]] if len(linked) else ids[:0],
         "links": links[linked],
     })
 
@@ -184,7 +185,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.8, re
     Words are runs of ASCII letters and digits and non-ASCII characters, A-Z lower-cased. A text of fewer than ``n``
     words has one n-gram, all its words. A text without words (or NULL) is a class of its own without links.
     Rows without ``doc_id`` are left out, since no class could name them. ``doc_id`` must be an integer; rows
-    that share an id are documents of their own in the counts. Other columns are ignored.
+    that share an id are documents of their own. Other columns are ignored.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "near_duplicates")
@@ -203,31 +204,36 @@ def near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.8, re
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            grams = pa.array([g.tobytes() for g in ngram_sets(batch.column(3), n, hasher)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], grams], names=["doc_id", "copies", "buckets", "grams"])
+            grams = [g.tobytes() for g in ngram_sets(batch.column(4), n, hasher)]
+            # Other texts may share the document's id.
+            own = [xxhash.xxh3_128_digest(g) == s for g, s in zip(grams, batch.column(0).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array(grams, pa.binary())], names=["set_id", "doc_id", "copies", "buckets", "grams"]
+            ).filter(pa.array(own, pa.bool_()))
 
     gathered = (
         candidates.join(documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")), "doc_id")
-        .mapInArrow(with_grams, "doc_id long, copies long, buckets array<struct<band:int,value:long,members:long>>, grams binary")
+        .select("set_id", "doc_id", "copies", "buckets", "text")
+        .mapInArrow(with_grams, "set_id binary, doc_id long, copies long, buckets array<struct<band:int,value:long,members:long>>, grams binary")
         .select("*", F.explode("buckets").alias("bucket"))
     )
     blocks = F.ceil(F.col("bucket.members") / BLOCK_SETS)
-    block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    block = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     cells = (
-        gathered.select("doc_id", "copies", "buckets", "grams", "bucket.band", "bucket.value", block.alias("block"),
+        gathered.select("set_id", "doc_id", "copies", "buckets", "grams", "bucket.band", "bucket.value", block.alias("block"),
                         F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1)).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
     )
     (
         cells.groupBy("band", "value", "low", "high")
-        .applyInArrow(lambda table: compare_sets(table, threshold), "doc_id long, root long, links long")
+        .applyInArrow(lambda table: compare_sets(table, threshold), "set_id binary, doc_id long, root long, links long")
         .write.parquet(f"{folder}/links")
     )
     found = spark.read.parquet(f"{folder}/links")
-    classes = component_labels(found, "doc_id", "root").join(
-        found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id"
-    )
-    members = sets.select("set_id", "doc_id", "copies").join(classes, "doc_id", "left").select(
+    classes = found.groupBy("set_id", "doc_id").agg(F.sum("links").alias("links")).join(
+        component_labels(found, "doc_id", "root"), "doc_id"
+    ).drop("doc_id")
+    members = sets.select("set_id", "doc_id", "copies").join(classes, "set_id", "left").select(
         "set_id", F.coalesce("label", "doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
     )

@@ -147,6 +147,14 @@ def test_near_duplicates_of_odd_rows(spark, odd_documents, no_documents):
     assert classes(spark.createDataFrame(rows, "doc_id long, text string")) == {1: (1, 1), 2: (1, 1), 3: (3, 0), 4: (4, 0), 5: (5, 0)}
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    """Documents 1 and 2 are near copies. Each row of 1 comes twice, and an unlike text shares the id 2."""
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join([*words, "x"])), (2, " ".join(f"y{i}" for i in range(90)))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (2, 2, 0)]
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.99), (0.8, 0.999), (0.5, 0.9)])
 def test_banding_reaches_the_recall(threshold, recall):
     bands, rows = near_duplicates.banding(threshold, recall)
