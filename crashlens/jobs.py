@@ -20,6 +20,7 @@ from crashlens.plans import estimates as E
 from crashlens.plans import quality as QA
 from crashlens.plans import breakdowns as B
 from crashlens.plans import conditions as C
+from crashlens.plans import patterns as N
 from crashlens.plans import questions as Q
 from crashlens.plans import vehicles_and_people as P
 from crashlens.plans import versions as V
@@ -703,3 +704,29 @@ def repeat_vehicle_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def person_public_release(spark: SparkSession, root: str) -> DataFrame:
     """Writes the person table for publication, in which nobody stands out."""
     return _written(spark, P.person_public_release(_data(spark, root).persons), "person_public_release")
+
+
+# --- consistency, revisions and patterns ---------------------------------------------------
+
+
+def cross_table_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Checks parents and death counts across the tables; writes the failing rows' keys and returns the counts."""
+    d = _data(spark, root)
+    return QA.table_consistency({t: d.table(t) for t in QA.CHECKED_COLUMNS}, run_folder(spark, "consistency"))
+
+
+def crash_count_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's crash count as it was known at the end of every later month."""
+    return V.crash_count_revisions(_data(spark, root).crashes)
+
+
+def crash_black_spots(spark: SparkSession, root: str) -> DataFrame:
+    """For every located current crash, the crashes and fatal crashes within 500 metres."""
+    d = _data(spark, root)
+    return N.crash_black_spots(d.crashes, d.persons)
+
+
+def crash_factor_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent combinations of contributing factors, weather and light, and how much deadlier they are."""
+    d = _data(spark, root)
+    return N.factor_combinations(_written(spark, N.crash_circumstances(d.crashes, d.units, d.persons), "crash_circumstances"))

@@ -9,11 +9,14 @@ the write runs, so no table is computed twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crashlens import schema as S
 from crashlens.operators.pairs import repeat_rows
+from crashlens.plans.breakdowns import PERSON_KEY, UNIT_KEY
 
 #: Data-dictionary field of columns whose name differs from their field.
 SHARED_FIELDS = {
@@ -207,3 +210,85 @@ def _quarantine_sql(table: str, key: tuple[str, ...]) -> str:
 
 
 QUARANTINE_COUNTS_SQL = "\nUNION ALL\n".join(_quarantine_sql(t, k) for t, k in ROW_KEYS.items())
+
+
+#: What the consistency checks need of each table: its key and the columns compared.
+CHECKED_COLUMNS = {
+    "crashes": ("CRASH_ID",),
+    "units": (*UNIT_KEY, "DEATH_CNT"),
+    "persons": (*PERSON_KEY, "PRSN_INJRY_SEV_ID", "DEATH_CNT"),
+    "charges": PERSON_KEY,
+    "damages": ("CRASH_ID",),
+    "endorsements": UNIT_KEY,
+    "restrictions": UNIT_KEY,
+}
+
+#: Checks that each row has a parent: the table, its parent and their common key.
+PARENTS = {
+    "units_without_crash": ("units", "crashes", ("CRASH_ID",)),
+    "damages_without_crash": ("damages", "crashes", ("CRASH_ID",)),
+    "persons_without_unit": ("persons", "units", UNIT_KEY),
+    "endorsements_without_unit": ("endorsements", "units", UNIT_KEY),
+    "restrictions_without_unit": ("restrictions", "units", UNIT_KEY),
+    "charges_without_person": ("charges", "persons", PERSON_KEY),
+}
+
+
+def table_consistency(tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Checks that the tables agree with each other; returns the rows checked and failed per check.
+
+    Rows need a parent in the table above them, and death counts must agree with the persons killed. Exact repeated rows
+    count once: each table's distinct rows are stored with the few columns needed in ``{root}/rows/{name}``, and all checks
+    read those. The keys of failing rows are written to ``{root}/findings``.
+    """
+    rows = {}
+    for name, columns in CHECKED_COLUMNS.items():
+        tables[name].distinct().select(*columns).write.mode("overwrite").parquet(f"{root}/rows/{name}")
+        rows[name] = tables[name].sparkSession.read.schema(tables[name].select(*columns).schema).parquet(f"{root}/rows/{name}")
+
+    failed = {
+        check: rows[table].join(rows[parent].select(*key).distinct(), list(key), "left_anti")
+        for check, (table, parent, key) in PARENTS.items()
+    }
+    killed = F.col("PRSN_INJRY_SEV_ID") == S.KILLED
+    failed["persons_death_mismatch"] = rows["persons"].where(killed != (F.col("DEATH_CNT") > 0))
+    deaths = rows["persons"].where(killed).select(*PERSON_KEY).distinct().groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_killed"))
+    failed["units_deaths_too_low"] = rows["units"].join(deaths, list(UNIT_KEY)).where("DEATH_CNT < _killed")
+
+    findings = reduce(DataFrame.unionByName, (
+        df.select(F.lit(check).alias("check_name"),
+                  *(F.col(k) if k in df.columns else F.lit(None).cast("int").alias(k) for k in PERSON_KEY))
+        for check, df in failed.items()
+    ))
+    findings.write.mode("overwrite").parquet(f"{root}/findings")
+    written = findings.sparkSession.read.schema(findings.schema).parquet(f"{root}/findings")
+    checked = reduce(DataFrame.unionByName, (
+        rows[check.split("_")[0]].agg(F.count(F.lit(1)).alias("rows_checked")).select(F.lit(check).alias("check_name"), "rows_checked")
+        for check in failed
+    ))
+    counts = written.groupBy("check_name").agg(F.count(F.lit(1)).alias("rows_failed"))
+    return checked.join(counts, "check_name", "left").select(
+        "check_name", "rows_checked", F.coalesce("rows_failed", F.lit(0)).cast("long").alias("rows_failed")
+    )
+
+
+def _parent_sql(check: str, table: str, parent: str, key: tuple[str, ...]) -> str:
+    same = " AND ".join(f"p.{k} = t.{k}" for k in key)
+    return (
+        f"SELECT '{check}' AS check_name, COUNT(*) AS rows_checked, "
+        f"COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE {same})) AS rows_failed "
+        f"FROM (SELECT DISTINCT * FROM {table}) t"
+    )
+
+
+TABLE_CONSISTENCY_SQL = "\nUNION ALL\n".join(_parent_sql(check, *rule) for check, rule in PARENTS.items()) + """
+UNION ALL
+SELECT 'persons_death_mismatch', COUNT(*), COUNT(*) FILTER (WHERE (PRSN_INJRY_SEV_ID = 'KILLED') <> (DEATH_CNT > 0))
+FROM (SELECT DISTINCT * FROM persons)
+UNION ALL
+SELECT 'units_deaths_too_low', COUNT(*), COUNT(*) FILTER (WHERE DEATH_CNT < killed)
+FROM (SELECT DISTINCT * FROM units) LEFT JOIN (
+  SELECT CRASH_ID, UNIT_NBR, COUNT(*) AS killed
+  FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED') GROUP BY ALL
+) USING (CRASH_ID, UNIT_NBR)
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import schema as S
-from crashlens.functions.predicates import utc_month
+from crashlens.functions.predicates import utc_month, utc_wall_clock
 from crashlens.plans.breakdowns import PERSON_KEY, UNIT_KEY, distinct_units
 
 
@@ -266,6 +266,49 @@ WHERE RPT_STATUS <> 'VOIDED' AND (valid_to IS NULL OR valid_to > LOAD_TS)
 """
 
 
+def crash_count_revisions(crashes: DataFrame) -> DataFrame:
+    """Current crashes per month of the crash, as known at the end of every month in which reports were loaded.
+
+    A version in force adds a crash from the month it was loaded and takes it away in the month a higher one was. These
+    changes, summed per pair of months, are few; running totals over them fill the months between.
+    """
+
+    def month(column: str) -> F.Column:
+        return F.year(utc_wall_clock(column)) * 12 + F.month(utc_wall_clock(column)) - 1
+
+    in_force = crash_state_history(crashes).where("valid_from IS NOT NULL")
+    changes = (
+        in_force.select(
+            utc_month("CRASH_TS").alias("crash_month"),
+            F.inline(F.array(
+                F.struct(month("valid_from").alias("from_month"), F.lit(1).alias("change")),
+                F.struct(month("valid_to").alias("from_month"), F.lit(-1).alias("change")),
+            )),
+        )
+        .where("from_month IS NOT NULL").groupBy("crash_month", "from_month").agg(F.sum("change").alias("change"))
+    )
+    by_month = Window.partitionBy("crash_month").orderBy("from_month")
+    last = crashes.select(F.max(month("LOAD_TS"))).scalar()
+    as_of = F.explode(F.sequence("from_month", F.coalesce("next_month", last + 1) - 1))
+    return (
+        changes.select("crash_month", "from_month", F.sum("change").over(by_month).alias("crashes"),
+                       F.lead("from_month").over(by_month).alias("next_month"))
+        .where("crashes > 0").select("crash_month", as_of.alias("as_of"), "crashes")
+        .select("crash_month", F.format_string("%04d-%02d", F.floor(F.col("as_of") / 12), F.col("as_of") % 12 + 1).alias("as_of_month"),
+                "crashes")
+    )
+
+
+CRASH_COUNT_REVISIONS_SQL = """
+WITH m AS (SELECT unnest(generate_series(date_trunc('month', MIN(LOAD_TS AT TIME ZONE 'UTC')),
+                                         date_trunc('month', MAX(LOAD_TS AT TIME ZONE 'UTC')), INTERVAL 1 MONTH)) AS s FROM crashes),
+     k AS (SELECT s, CRASH_TS, RPT_STATUS, ROW_NUMBER() OVER (PARTITION BY s, CRASH_ID ORDER BY REPORT_VERSION DESC) AS pos
+           FROM m JOIN crashes ON LOAD_TS AT TIME ZONE 'UTC' < s + INTERVAL 1 MONTH)
+SELECT strftime(CRASH_TS AT TIME ZONE 'UTC', '%Y-%m') AS crash_month, strftime(s, '%Y-%m') AS as_of_month, COUNT(*) AS crashes
+FROM k WHERE pos = 1 AND RPT_STATUS <> 'VOIDED' GROUP BY ALL
+"""
+
+
 def fatal_crash_hours(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Current crashes, and those in which someone was killed, per UTC weekday (1 = Monday) and hour."""
     hours = F.floor(F.unix_micros("CRASH_TS") / F.lit(3_600_000_000))
