@@ -30,8 +30,10 @@ from crashlens.session import run_folder
 
 #: Sets of one bucket that a task compares with each other or with as many others.
 BLOCK_SETS = 1000
+#: Documents whose n-grams a task holds at a time.
+GATHERED_ROWS = 500
 #: n-grams of a set that are hashed at a time.
-SET_SLICE = 1 << 14
+SET_SLICE = 1 << 11
 
 
 def banding(threshold: float, recall: float, most_hashes: int = 100) -> tuple[int, int]:
@@ -203,7 +205,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.8, re
 
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in (rows.slice(first, GATHERED_ROWS) for rows in batches for first in range(0, rows.num_rows, GATHERED_ROWS)):
             grams = [g.tobytes() for g in ngram_sets(batch.column(4), n, hasher)]
             # Other texts may share the document's id.
             own = [xxhash.xxh3_128_digest(g) == s for g, s in zip(grams, batch.column(0).to_pylist(), strict=True)]

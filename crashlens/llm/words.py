@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed at a time; longer texts are hashed on their own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 
 SPACE, WORD, SYMBOL = 0, 1, 2
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
