@@ -3,6 +3,7 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/crashlens --py-files crashlens.zip \
         crashlens/__main__.py report --root /data/extract --out /out/report
     python -m crashlens report --root /data/extract --out /out/report --format parquet --resume
+    python -m crashlens report --csv units=/in/units.csv --csv persons=/in/persons.csv ... --out /out/report
     python -m crashlens query speeding_makes --root /data/extract [--out /out/speeding --format csv]
     python -m crashlens list
 
@@ -23,7 +24,7 @@ from crashlens import jobs
 from crashlens.plans.report import run_report
 from crashlens.schema import EXTRACT_TABLES
 from crashlens.sources.sinks import FORMATS, write_result
-from crashlens.sources.tables import CrashDataset
+from crashlens.sources.tables import CrashDataset, read_csv_table
 
 
 def _job_names() -> list[str]:
@@ -37,7 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="crashlens", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="run the ten-analysis crash report")
-    rep.add_argument("--root", required=True, help="folder holding {table}.parquet")
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--root", help="folder holding {table}.parquet")
+    source.add_argument("--csv", action="append", metavar="TABLE=PATH", help="the CSV extract of one table; give all six")
     rep.add_argument("--out", required=True, help="output root; one folder per analysis")
     rep.add_argument("--format", default="csv", choices=FORMATS)
     rep.add_argument("--resume", action="store_true", help="skip results a stopped run completed")
@@ -52,10 +55,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(_job_names()))
         return 0
+    if args.command == "report" and args.csv:
+        paths = dict(item.partition("=")[::2] for item in args.csv)
+        if set(paths) != set(EXTRACT_TABLES) or not all(paths.values()):
+            parser.error(f"--csv needs one path for each of {', '.join(EXTRACT_TABLES)}")
     spark = SparkSession.builder.appName(f"crashlens-{args.command}").getOrCreate()
     if args.command == "report":
-        data = CrashDataset(spark, args.root)
-        tables = {t: data.table(t) for t in EXTRACT_TABLES}
+        if args.csv:
+            tables = {t: read_csv_table(spark, paths[t], t) for t in EXTRACT_TABLES}
+        else:
+            data = CrashDataset(spark, args.root)
+            tables = {t: data.table(t) for t in EXTRACT_TABLES}
         result = run_report(spark, tables, args.out, args.format, resume=args.resume)
         print(json.dumps(result.answers, indent=2, default=str))
         return 0

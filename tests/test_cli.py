@@ -3,7 +3,12 @@
 import json
 import os
 
+import pytest
+
 from crashlens.__main__ import main
+from crashlens.schema import EXTRACT_TABLES
+from crashlens.sources.sinks import write_result
+from crashlens.sources.tables import CrashDataset
 
 
 def test_list_and_query(spark, sf0001, tmp_path, capsys):
@@ -20,3 +25,19 @@ def test_report(spark, sf0001, tmp_path, capsys):
     answers = json.loads(capsys.readouterr().out)
     assert len(answers["fatal_no_airbag_makes"]) == 5
     assert set(answers) >= {"male_fatalities", "speeding_makes", "insured_damage_rows"}
+
+
+def test_report_on_csv_extracts(spark, sf0001, tmp_path, capsys):
+    paths = []
+    for table in EXTRACT_TABLES:
+        write_result(CrashDataset(spark, sf0001).table(table), str(tmp_path / f"{table}-extract"), "csv")
+        paths += ["--csv", f"{table}={tmp_path / f'{table}-extract'}"]
+    assert main(["report", *paths, "--out", str(tmp_path / "a")]) == 0
+    from_csv = json.loads(capsys.readouterr().out)
+    assert main(["report", "--root", sf0001, "--out", str(tmp_path / "b")]) == 0
+    from_parquet = json.loads(capsys.readouterr().out)
+    for answers in (from_csv, from_parquet):
+        del answers["insured_damage_rows"]["crash_ids_path"]
+    assert from_csv == from_parquet
+    with pytest.raises(SystemExit):
+        main(["report", *paths[2:], "--out", str(tmp_path / "c")])
