@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import byte_bpe, exact_dedup, frames, licenses, line_dedup, near_duplicates, packing, quality
-from crashlens.llm import subwords, token_counts, vector_search
+from crashlens.llm import subwords, token_counts, toxicity, vector_search
 from crashlens.llm.tables import corpus_table, tokenizer_file
 from crashlens.session import run_folder
 
@@ -92,6 +92,16 @@ def shared_line_removal(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the probability that it is toxic. A quarter of the labels is held out from training."""
+    documents = corpus_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.train_toxicity(documents, corpus_table(spark, root, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 # --- stages of the corpus pipeline ----------------------------------------------------------
 
 
