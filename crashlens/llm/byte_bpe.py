@@ -14,21 +14,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from crashlens.llm.subwords import BatchFunction, ChunkEncoder, byte_characters, text_slices, texts_of
+from crashlens.llm.subwords import (
+    OTHER, SLICE_BYTES, SPACE, BatchFunction, RunEncoder, binary_column, byte_characters, byte_kinds, changes, gather, texts_of,
+)
+from crashlens.llm.words import text_bytes
 
 #: How the published vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Runs that end before white space. The pattern above never joins a visible character with white
-#: space after it, so no token reaches across. The separators U+001C to U+001F are white space to Python only.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one base64-encoded token and its rank per line."""
@@ -53,10 +53,46 @@ def byte_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Tok
     return tokenizer
 
 
+class ByteEncoder(RunEncoder):
+    """For tokenizers that split by the pattern above.
+
+    A single space belongs to the run after it; the pattern never joins a visible character with white space after it. Parts
+    with characters that the kinds of bytes don't settle stay whole, with the white space before them.
+    """
+
+    PLAIN = re.compile(rb" ?(?:(?:[A-Za-z]|\xc3[\x80-\xbf])+|[0-9]+|[!-&(-/:-@[-`{-~]+)|[ \t\n\r\x0b\f]+")
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self.pieces = PieceTable(token_bytes(tokenizer))
+
+    def runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        kinds = byte_kinds(data, offsets)
+        begins = changes(kinds, offsets)
+        first = np.zeros(len(data), bool)
+        first[offsets[offsets < len(data)]] = True
+        visible = np.flatnonzero(begins[1:] & ~first[1:] & (kinds[:-1] == SPACE)) + 1  # after white space of the same text
+        plain = kinds[visible] != OTHER
+        begins[visible[plain] - 1] = True
+        begins[visible[~plain | (data[visible - 1] == ord(" "))]] = False
+        return data, begins, offsets
+
+
+class PieceTable:
+    """The bytes of all tokens of a vocabulary, one after the other."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.sizes = np.array([len(piece) for piece in pieces], np.int64)
+        self.first = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        return gather(self.bytes, self.first[ids], self.sizes[ids])
+
+
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> tuple[ChunkEncoder, np.ndarray]:
-    tokenizer = Tokenizer.from_str(definition)
-    return ChunkEncoder(tokenizer, CHUNK.findall), np.array([len(t) for t in token_bytes(tokenizer)], np.int64)
+def _encoder(definition: str) -> ByteEncoder:
+    return ByteEncoder(Tokenizer.from_str(definition))
 
 
 def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
@@ -66,10 +102,14 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return [bytes(table[c] for c in names.get(i, "")) for i in range(max(names, default=-1) + 1)]
 
 
-def character_starts(text: bytes, lengths: np.ndarray) -> np.ndarray:
-    """For tokens of the given byte lengths, the number of the character in which each begins."""
-    character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80, dtype=np.int32) - 1
-    return character[np.cumsum(lengths) - lengths]
+def character_starts(data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For tokens of ``sizes`` bytes, the number of the character in its text in which each begins.
+
+    Texts begin at ``offsets`` in ``data``, and their tokens at ``places``.
+    """
+    begun = np.concatenate([np.zeros(1, np.int32), np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)])
+    text = np.repeat(np.arange(len(places) - 1), np.diff(places))
+    return (begun[np.cumsum(sizes) - sizes + 1] - 1 - begun[offsets[text]]).astype(np.uint32)
 
 
 def encode_bytes(documents: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
@@ -83,16 +123,13 @@ def encode_bytes(documents: DataFrame, tokenizer: Tokenizer, decode: bool = Fals
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, lengths = _encoder(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
-                ids = encoder.encode(texts)
-                starts = [
-                    character_starts(text.encode(), lengths[np.frombuffer(i, "<u4")]).astype("<u4").tobytes()
-                    for text, i in zip(texts, ids, strict=True)
-                ]
+            for first, data, offsets in text_bytes(batch.column(1), SLICE_BYTES):
+                ids, places = encoder.encode(data, offsets)
+                starts = character_starts(data, offsets, encoder.pieces.sizes[ids], places)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(ids, pa.binary()), pa.array(starts, pa.binary())],
+                    [batch.column(0).slice(first, len(places) - 1), binary_column(ids, places), binary_column(starts, places)],
                     names=["doc_id", "token_ids", "char_starts"],
                 )
 
@@ -104,8 +141,8 @@ def encode_bytes(documents: DataFrame, tokenizer: Tokenizer, decode: bool = Fals
 
 
 @lru_cache(maxsize=1)
-def _decoder(definition: str) -> list[bytes]:
-    return token_bytes(Tokenizer.from_str(definition))
+def _decoder(definition: str) -> PieceTable:
+    return PieceTable(token_bytes(Tokenizer.from_str(definition)))
 
 
 def _decoding(definition: Broadcast, place: int) -> BatchFunction:
@@ -114,13 +151,14 @@ def _decoding(definition: Broadcast, place: int) -> BatchFunction:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _decoder(definition.value)
         for batch in batches:
-            decoded = [
-                None if (ids := value.as_py()) is None
-                else b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                for value in batch.column(place)
-            ]
+            column = batch.column(place)
+            sizes = np.array(pc.fill_null(pc.binary_length(column), 0)) // 4
+            ids = np.frombuffer(b"".join(column.drop_null().to_pylist()), "<u4")
+            ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(pieces.sizes[ids])])
+            decoded = binary_column(pieces.decode(ids), ends[np.concatenate([[0], np.cumsum(sizes)])])
+            decoded = pc.if_else(column.is_valid(), decoded, None)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"]
+                [*batch.columns, decoded], names=[*batch.schema.names, "decoded"]
             )
 
     return decode

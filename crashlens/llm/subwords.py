@@ -1,9 +1,10 @@
-"""Encoding whole texts with the ``tokenizers`` library, each distinct chunk of text once.
+"""Encoding whole texts with the ``tokenizers`` library, each distinct run of letters once.
 
-Subword tokenizers first split a text and then merge characters within each part,
-which is the slow step. Texts repeat their words, so a worker cuts every text at places
-where no token can reach across, encodes each distinct chunk once and joins the stored
-ids. The result is the one the library gives for the whole text.
+Subword tokenizers first split a text and then merge characters within each part, which is the slow step. Texts repeat
+their words. So the bytes of many texts are cut into runs at once, Arrow numbers the different runs, and only
+runs that a worker hasn't met lately go to the library, joined in one call. The ids of the texts are then
+gathered by number. Runs with characters whose splitting depends on more than their kind stay whole and take the
+library's full way, so the result is the one it gives for the whole text.
 
 Token ids travel as binary: little-endian unsigned 32-bit integers, four bytes each. Spark's
 own ``length``, ``substring``, ``crc32`` and ``sha2`` work on them.
@@ -11,24 +12,32 @@ own ``length``, ``substring``, ``crc32`` and ``sha2`` work on them.
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import filterfalse
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crashlens.llm.tables import whole_text
+from crashlens.llm.words import text_bytes
 
-#: Characters of text that are cut into chunks at a time.
+#: Bytes of text that are encoded at a time; longer texts are encoded on their own.
+SLICE_BYTES = 1 << 22
+#: Characters of text that are cut into words at a time.
 SLICE_CHARACTERS = 1_000_000
-#: Chunks that a worker stores before it starts a new store; chunks still in use move over from the old one.
-STORE_CHUNKS = 250_000
-#: Chunks given to the library at a time.
+#: Runs that a worker stores before it starts a new store; runs still in use move over from the old one.
+STORE_CHUNKS = 500_000
+#: Runs given to the library at a time.
 BATCH_CHUNKS = 2_000
+#: Stands for a byte that no text holds, between runs.
+SEPARATOR = ""
 
 
 def byte_characters() -> list[str]:
@@ -38,77 +47,180 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
-class ChunkEncoder:
-    """Token ids of texts, from a store of the chunks seen lately."""
+# --- kinds of bytes --------------------------------------------------------------------------
 
-    def __init__(self, tokenizer: Tokenizer, cut: Callable[[str], list]):
-        self.tokenizer = tokenizer
-        self.cut = cut
-        self.store: dict = {}
-        self.old: dict = {}
+SPACE, LETTER, DIGIT, SYMBOL, OTHER = range(5)
+
+
+def _kinds() -> np.ndarray:
+    """Apostrophes, control characters and all bytes of non-ASCII characters are of the last kind."""
+    kinds = np.full(256, OTHER, np.uint8)
+    kinds[0x21:0x7F] = SYMBOL
+    kinds[ord("'")] = OTHER
+    kinds[list(b" \t\n\r\x0b\f")] = SPACE
+    for (first, last), kind in {"09": DIGIT, "AZ": LETTER, "az": LETTER}.items():
+        kinds[ord(first) : ord(last) + 1] = kind
+    return kinds
+
+
+KINDS = _kinds()
+LOWER = np.array([b + 32 if ord("A") <= b <= ord("Z") else b for b in range(256)], np.uint8)
+
+
+def _latin_letters(data: np.ndarray) -> np.ndarray:
+    """Where the second byte of each letter from U+00C0 to U+00FF is."""
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    return second[(data[second] != 0x97) & (data[second] != 0xB7)]
+
+
+def byte_kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The kind of each byte of some texts. A part between white space with a byte of the last kind is of that kind as a whole."""
+    kinds = KINDS[data]
+    latin = _latin_letters(data)
+    kinds[latin] = kinds[latin - 1] = LETTER
+    other = kinds == OTHER
+    if other.any():
+        space = kinds == SPACE
+        edge = np.empty(len(data), bool)
+        np.not_equal(space[1:], space[:-1], out=edge[1:])
+        edge[offsets[offsets < len(data)]] = True
+        edges = np.flatnonzero(edge)
+        held = np.logical_or.reduceat(other, edges)
+        kinds[np.repeat(held, np.diff(edges, append=len(data)))] = OTHER
+    return kinds
+
+
+def changes(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a text or a run of one kind begins at each byte."""
+    begins = np.empty(len(kinds), bool)
+    np.not_equal(kinds[1:], kinds[:-1], out=begins[1:])
+    begins[offsets[offsets < len(kinds)]] = True
+    return begins
+
+
+# --- encoders --------------------------------------------------------------------------------
 
-    def _learn(self, texts: list[list]) -> None:
+
+def gather(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[f : f + s]`` for each ``f`` in ``first`` and ``s`` in ``sizes``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)]
+
+
+def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column of the parts of ``values`` that begin at ``offsets``."""
+    places = (offsets * values.itemsize).astype(np.int64)
+    buffers = [None, pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+class RunEncoder:
+    """Token ids of texts, from a store of the runs seen lately.
+
+    Runs that ``PLAIN`` matches need no normalising or splitting; the others take the library's full way.
+    """
+
+    PLAIN = re.compile(b"")
+
+    def __init__(self, tokenizer: Tokenizer):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = tokenizer
+        definition = json.loads(tokenizer.to_str())
+        model = definition["model"]
+        self.separator = tokenizer.get_vocab_size() + 1
+        model["vocab"][SEPARATOR + (model["end_of_word_suffix"] or "")] = self.separator
+        split = {"type": "Split", "pattern": {"String": SEPARATOR}, "behavior": "Isolated", "invert": False}
+        definition |= {"normalizer": None, "pre_tokenizer": split, "post_processor": None, "added_tokens": []}
+        self.merger = Tokenizer.from_str(json.dumps(definition))
+        self.bytes = dict(enumerate([*byte_characters()[:255], SEPARATOR]))
+        self.store: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+
+    def runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes to encode, whether a run begins at each, and where the texts begin in them."""
+        raise NotImplementedError
+
+    def _merge(self, runs: list[bytes]) -> None:
+        """Stores the ids of plain runs, for which the library only has to merge characters."""
+        text = b"\xff".join([*runs, b""]).decode("latin-1").translate(self.bytes)
+        ids = np.array(self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(ids == self.separator)).tolist()
+        data, first = ids.tobytes(), 0
+        for run, end in zip(runs, ends, strict=True):
+            self.store[run] = data[first:end]
+            first = end + 4
+
+    def _encode(self, runs: list[bytes]) -> None:
+        """Stores the ids of runs by the library's full way."""
+        texts = [run.decode() for run in runs]
+        for run, encoding in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            self.store[run] = array("I", encoding.ids).tobytes()
+
+    def _ids(self, runs: list[bytes]) -> list[bytes]:
         if len(self.store) > STORE_CHUNKS:
             self.old, self.store = self.store, {}
-        new: set = set()
-        for chunks in texts:
-            new.update(filterfalse(self.store.__contains__, chunks))
-        known = new & self.old.keys()
-        self.store.update(zip(known, map(self.old.__getitem__, known), strict=True))
-        self._encode(sorted(new - known))  # neighbours in order share merges
-
-    def _encode(self, chunks: list) -> None:
-        for first in range(0, len(chunks), BATCH_CHUNKS):
-            keys = chunks[first : first + BATCH_CHUNKS]
-            words = [k.decode() if isinstance(k, bytes) else k for k in keys]
-            for key, encoding in zip(keys, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-                self.store[key] = array("I", encoding.ids).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [self.cut(text) for text in texts]
-        self._learn(chunks)
-        return [b"".join(map(self.store.__getitem__, c)) for c in chunks]
-
-
-class WordEncoder(ChunkEncoder):
-    """For tokenizers that drop white space and, as most of them, keep a run of letters whole and in lower case.
-
-    A word of Latin letters, with or without full stops and commas after it, then needs no splitting or normalising and goes
-    straight to the library's merging step. All other chunks take the library's full way.
+        found = list(map(self.store.get, runs))
+        new = [run for run, ids in zip(runs, found, strict=True) if ids is None]
+        if new:
+            known = self.old.keys() & new if self.old else set()
+            self.store.update((run, self.old[run]) for run in known)
+            plain, others = [], []
+            for run in new:
+                if run not in known:
+                    (plain if self.PLAIN.fullmatch(run) else others).append(run)
+            for learn, chosen in (self._merge, plain), (self._encode, others):
+                for first in range(0, len(chosen), BATCH_CHUNKS):
+                    learn(chosen[first : first + BATCH_CHUNKS])
+            found = list(map(self.store.__getitem__, runs))
+        return found
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts that begin at ``offsets`` in ``data``, and where each text's ids begin."""
+        if len(data):
+            data, begins, offsets = self.runs(data, offsets)
+        if not len(data):
+            return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
+        starts = np.flatnonzero(begins)
+        places = np.append(starts, len(data))
+        buffers = [None, pa.py_buffer(places), pa.py_buffer(data)]
+        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        numbers, ids = coded.indices.to_numpy(), self._ids(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes[numbers])])
+        tokens = gather(np.frombuffer(b"".join(ids), "<u4"), (np.cumsum(sizes) - sizes)[numbers], sizes[numbers])
+        return tokens, ends[np.searchsorted(starts, offsets)]
+
+
+class WordEncoder(RunEncoder):
+    """For tokenizers that drop white space and, as most of them, keep runs of letters and of symbols whole, part digits
+    and write letters in lower case. Of other tokenizers, everything between white space takes the library's full way.
     """
 
+    PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+|[0-9]|[!-&(-/:-@[-`{-~]+")
+    PROBES = ("Word word.,", "\u00c9TAT, stra\u00dfe", "a1b22 $5.00!", "x ** y_z")
+
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer, cut_at_white_space)
-        self.bytes = {byte: character for byte, character in enumerate(byte_characters())}
+        super().__init__(tokenizer)
         self.direct = True
-        probes = [b"Word", b"word.,", b"\xc3\x89TAT,", b"stra\xc3\x9fe"]
-        self._encode(probes)
-        merged = list(map(self.store.__getitem__, probes))
-        super()._encode(probes)
-        self.direct = merged == list(map(self.store.__getitem__, probes))
-
-    def _merge(self, word: str) -> bytes:
-        pieces = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.bytes))
-        return array("I", [piece.id for piece in pieces]).tobytes()
-
-    def _encode(self, chunks: list[bytes]) -> None:
-        others = []
-        for chunk in chunks:
-            text = chunk.decode()
-            word = text.rstrip(".,")
-            if self.direct and word.isalpha() and max(word) < "\u0100":
-                word = word.lower()
-                ids = self.store.get(word.encode()) or self._merge(word)
-                end = text[len(word) :]
-                self.store[chunk] = ids + self._merge(end) if end else ids
-            else:
-                others.append(chunk)
-        super()._encode(others)
-
-
-def cut_at_white_space(text: str) -> list[bytes]:
-    """The parts between ASCII white space, for tokenizers that drop white space."""
-    return text.encode().split()
+        self.direct = all(
+            self.encode(data, np.array([0, len(data)]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+            for text, data in ((text, np.frombuffer(text.encode(), np.uint8)) for text in self.PROBES)
+        )
+        self.store.clear()
+        if not self.direct:
+            self.PLAIN = RunEncoder.PLAIN
+
+    def runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        kinds = byte_kinds(data, offsets)
+        if self.direct:
+            latin = _latin_letters(data)
+            data = LOWER[data]
+            data[latin[data[latin] < 0x9F]] += 32
+        else:
+            kinds = np.where(kinds == SPACE, SPACE, OTHER)
+        begins, visible = changes(kinds, offsets) | (kinds == DIGIT), kinds != SPACE
+        spaces_before = np.searchsorted(np.flatnonzero(~visible), offsets)
+        return data[visible], begins[visible], offsets - spaces_before
 
 
 @lru_cache(maxsize=1)
@@ -148,15 +260,16 @@ def word_tokens(spark: SparkSession, tokenizer_path: str, end_id: int | None = N
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    end = b"" if end_id is None else array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition.value)
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
-                ids = pa.array([x + end for x in encoder.encode(texts)], pa.binary())
+            for first, data, offsets in text_bytes(batch.column(1), SLICE_BYTES):
+                ids, places = encoder.encode(data, offsets)
+                if end_id is not None:
+                    ids, places = np.insert(ids, places[1:], end_id), places + np.arange(len(places))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), ids], names=["doc_id", "token_ids"]
+                    [batch.column(0).slice(first, len(places) - 1), binary_column(ids, places)], names=["doc_id", "token_ids"]
                 )
 
     return encode

@@ -53,7 +53,8 @@ def test_a_full_store_starts_again(monkeypatch, words):
     encoder = subwords.WordEncoder(Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER)))
     assert encoder.direct
     for text in ("one two three four", "five six one", "two seven one two", "one, two... Été. ÇA,. µ ª º. ß"):
-        assert ids_of(encoder.encode([text])[0]) == words(text)
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert encoder.encode(data, np.array([0, len(data)]))[0].tolist() == words(text)
 
 
 def check_bytes(documents, ranks):
