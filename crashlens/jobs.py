@@ -19,6 +19,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import estimates as E
 from crashlens.plans import quality as QA
 from crashlens.plans import breakdowns as B
+from crashlens.plans import comparisons as K
 from crashlens.plans import conditions as C
 from crashlens.plans import patterns as N
 from crashlens.plans import questions as Q
@@ -730,3 +731,36 @@ def crash_factor_combinations(spark: SparkSession, root: str) -> DataFrame:
     """Frequent combinations of contributing factors, weather and light, and how much deadlier they are."""
     d = _data(spark, root)
     return N.factor_combinations(_written(spark, N.crash_circumstances(d.crashes, d.units, d.persons), "crash_circumstances"))
+
+
+def secondary_crashes(spark: SparkSession, root: str) -> DataFrame:
+    """Current crashes within two hours and two kilometres after another one."""
+    return N.secondary_crashes(_data(spark, root).crashes)
+
+
+# --- comparisons and periods ---------------------------------------------------------------
+
+
+def county_risk_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Counties by people killed per crash, with rates that chance in small counties doesn't distort."""
+    d = _data(spark, root)
+    return K.county_risk_ranking(d.crashes, d.persons)
+
+
+def restraint_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Odds of being killed with each restraint against none, compared within like crashes."""
+    d = _data(spark, root)
+    return K.restraint_effect(d.persons, d.units, d.crashes)
+
+
+def county_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady crash numbers per county."""
+    return K.county_trend_breaks(_data(spark, root).crashes)
+
+
+def distinct_vehicles_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Stores daily summaries of the vehicles in crashes; estimates distinct vehicles of every range of months from them."""
+    d = _data(spark, root)
+    path = run_folder(spark, "daily_vehicles")
+    E.write_daily_vehicles(d.units, d.crashes, path)
+    return E.distinct_vehicles(spark, path)

@@ -7,14 +7,17 @@ map-side, so their shuffle does not grow with the rows of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema as S
-from crashlens.functions.predicates import known
+from crashlens.functions.predicates import known, utc_day
 from crashlens.operators.ranking import top_k
 from crashlens.plans.analyses import alcohol_zip_counts
 from crashlens.plans.breakdowns import UNIT_KEY, distinct_persons, distinct_units
+from crashlens.plans.versions import current_crashes
 
 
 def approx_distinct_crashes_by_make(units: DataFrame, relative_error: float = 0.005) -> DataFrame:
@@ -78,3 +81,49 @@ def sampled_casualties_by_make(units: DataFrame, fraction: float = 0.1, seed: in
         (F.sum(casualties) / F.lit(fraction)).alias("casualties_est"),
         (F.count(F.lit(1)) / F.lit(fraction)).alias("rows_est"),
     ).withColumn("fraction", F.lit(fraction))
+
+
+# --- distinct vehicles of any period ----------------------------------------------------------
+
+
+def write_daily_vehicles(units: DataFrame, crashes: DataFrame, path: str) -> None:
+    """Stores one small summary per UTC day with current crashes: a sketch of the VINs in them.
+
+    The sketches hold 2^14 registers, which gives a standard error of 0.8 %. They can be merged, so a vehicle seen on
+    several days still counts once.
+    """
+    days = current_crashes(crashes).select("CRASH_ID", utc_day("CRASH_TS").alias("day"))
+    vehicles = units.select("CRASH_ID", F.concat(F.lit("VIN "), "VIN").alias("VIN"))  # a sketch leaves out empty texts
+    days.join(vehicles, "CRASH_ID", "left").groupBy("day").agg(F.hll_sketch_agg("VIN", 14).alias("vehicles")).write.parquet(path)
+
+
+def month_ranges(first: datetime.date, last: datetime.date) -> list[tuple[datetime.date, datetime.date]]:
+    """Every range of whole calendar months from the month of ``first`` to that of ``last``."""
+    months = range(12 * first.year + first.month - 1, 12 * last.year + last.month + 1)
+    starts = [datetime.date(month // 12, month % 12 + 1, 1) for month in months]
+    return [(a, b - datetime.timedelta(days=1)) for i, a in enumerate(starts) for b in starts[i + 1 :]]
+
+
+def distinct_vehicles(
+    spark: SparkSession, summaries: str, ranges: list[tuple[datetime.date, datetime.date]] | None = None
+) -> DataFrame:
+    """``vehicles_est``, the estimated number of distinct vehicles, of each range of days (both ends included).
+
+    Only the stored summaries are read. Days that no range parts are merged first, so many long ranges stay cheap. By default
+    all ranges of whole months with crashes are answered.
+    """
+    daily = spark.read.parquet(summaries)
+    if ranges is None:
+        first, last = daily.agg(F.min("day"), F.max("day")).first()
+        ranges = month_ranges(first, last) if first else []
+    wanted = spark.createDataFrame(ranges, "from_day date, to_day date").distinct()
+    if not ranges:
+        return wanted.withColumn("vehicles_est", F.lit(0.0))
+    cuts = sorted({a for a, _ in ranges} | {b + datetime.timedelta(days=1) for _, b in ranges})
+    spans = spark.createDataFrame(list(zip(cuts, cuts[1:])), "start date, end date")
+    merged = daily.join(F.broadcast(spans), (F.col("day") >= F.col("start")) & (F.col("day") < F.col("end"))).groupBy("start").agg(
+        F.hll_union_agg("vehicles").alias("vehicles")
+    )
+    return wanted.join(merged, F.col("start").between(F.col("from_day"), F.col("to_day")), "left").groupBy("from_day", "to_day").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("vehicles")), F.lit(0)).cast("double").alias("vehicles_est")
+    )

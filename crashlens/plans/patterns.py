@@ -1,4 +1,4 @@
-"""Patterns over current crashes: places where crashes cluster, and circumstances that occur together."""
+"""Patterns over current crashes: where crashes cluster, which follow others, and circumstances that occur together."""
 
 from __future__ import annotations
 
@@ -64,6 +64,47 @@ FROM c LEFT JOIN c d ON c.CRASH_ID <> d.CRASH_ID AND abs(c.LATITUDE - d.LATITUDE
 GROUP BY ALL
 """
 
+
+def secondary_crashes(crashes: DataFrame, hours: float = 2.0, radius: float = 2000.0) -> DataFrame:
+    """Current crashes that happened at most ``hours`` after and ``radius`` metres from another one.
+
+    ``earlier_crashes`` counts those others, ``primary_crash_id`` is the latest of them (the smallest id of equally late ones),
+    and ``minutes_after`` the time since. Crashes without a place are left out. Places are cubes of the radius's size, as in
+    :func:`crash_black_spots`, and times periods of ``hours``. A crash is compared with those in the cubes around its own,
+    in its own period and the one before, so the work grows with how many crashes one place sees within hours.
+    """
+    span = round(hours * 3_600_000_000)
+    lat, lon = F.radians("LATITUDE"), F.radians("LONGITUDE")
+    place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    located = current_crashes(crashes).where("LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL").select(
+        "CRASH_ID", F.unix_micros("CRASH_TS").alias("at"), *((EARTH_RADIUS * value).alias(axis) for axis, value in place.items())
+    )
+    cell = {f"c{axis}": F.floor(F.col(axis) / radius) for axis in place} | {"period": F.floor(F.col("at") / span)}
+    earlier = located.withColumns(cell).withColumnsRenamed({c: f"_{c}" for c in located.columns})
+    later = located.withColumns(cell).withColumn("period", F.explode(F.array(F.col("period"), F.col("period") - 1)))
+    for axis in place:
+        later = later.withColumn(f"c{axis}", F.explode(F.sequence(F.col(f"c{axis}") - 1, F.col(f"c{axis}") + 1)))
+    chord = 2 * EARTH_RADIUS * math.sin(radius / (2 * EARTH_RADIUS))
+    distance = sum((F.col(axis) - F.col(f"_{axis}")) ** 2 for axis in place)
+    since = F.col("at") - F.col("_at")
+    return (
+        later.join(earlier, list(cell)).where((since > 0) & (since <= span) & (distance <= chord**2))
+        .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("earlier_crashes"), F.min(F.struct(since.alias("since"), "_CRASH_ID")).alias("last"))
+        .select("CRASH_ID", "earlier_crashes", F.col("last._CRASH_ID").alias("primary_crash_id"),
+                (F.col("last.since") / 60_000_000).alias("minutes_after"))
+    )
+
+
+SECONDARY_CRASHES_SQL = f"""
+WITH c AS (SELECT CRASH_ID, epoch_us(CRASH_TS) AS at, LATITUDE, radians(LATITUDE) AS a, radians(LONGITUDE) AS o
+           FROM ({CURRENT_CRASHES_SQL}) WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL)
+SELECT c.CRASH_ID, COUNT(*) AS earlier_crashes, arg_min(d.CRASH_ID, (c.at - d.at, d.CRASH_ID)) AS primary_crash_id,
+       MIN(c.at - d.at) / 60000000 AS minutes_after
+FROM c JOIN c d ON c.at > d.at AND c.at - d.at <= 7200000000 AND abs(c.LATITUDE - d.LATITUDE) < 0.0181 AND
+  2 * 6371000 * asin(sqrt(sin((c.a - d.a) / 2) ** 2 + cos(c.a) * cos(d.a) * sin((c.o - d.o) / 2) ** 2)) <= 2000
+GROUP BY c.CRASH_ID
+"""
+
 #: Values that name no circumstance.
 NO_ITEM = ("NA", "NONE", "UNKNOWN")
 

@@ -1,4 +1,4 @@
-"""Outcomes of vehicles that crash repeatedly, and a person table fit for publication."""
+"""Vehicles that crash repeatedly or under mistyped VINs, and a person table fit for publication."""
 
 from __future__ import annotations
 
@@ -70,3 +70,42 @@ WITH p AS (SELECT CASE WHEN PRSN_AGE BETWEEN 1 AND 110 THEN PRSN_AGE // 10 * 10
 SELECT CASE WHEN safe THEN a END AS age_band, CASE WHEN safe THEN g END AS PRSN_GNDR_ID,
        CASE WHEN safe THEN e END AS PRSN_ETHNICITY_ID, CASE WHEN safe THEN z END AS zip3, PRSN_INJRY_SEV_ID FROM n
 """
+
+
+def vin_typo_matches(units: DataFrame) -> DataFrame:
+    """Pairs of VINs that differ in one character and share a make and model year: probably one vehicle, mistyped once.
+
+    Returns the two VINs in binary order, the ``position`` where they differ and the ``crashes`` with either. Each VIN is put
+    under a hash of every form of it with one character left out, so near VINs meet in small groups: their members differ
+    in a single character. Text is compared exactly; NULL makes and years never match.
+    """
+    vehicles = units.where("VIN IS NOT NULL AND VEH_MAKE_ID IS NOT NULL AND VEH_MOD_YEAR IS NOT NULL")
+    position = F.explode(F.sequence(F.lit(1), F.char_length("VIN"))).alias("position")
+    rest = {vin: (F.expr(f"substring({vin}, 1, position - 1)"), F.expr(f"substring({vin}, position + 1)")) for vin in ("VIN", "vin_a", "vin_b")}
+    groups = (
+        vehicles.where("VIN != ''").select("VIN", "VEH_MAKE_ID", "VEH_MOD_YEAR").distinct().select("*", position)
+        .groupBy("position", F.xxhash64("VEH_MAKE_ID", "VEH_MOD_YEAR", *rest["VIN"]).alias("form"))
+        .agg(F.collect_set("VIN").alias("vins")).where(F.size("vins") > 1)
+    )
+    same = [a == b for a, b in zip(rest["vin_a"], rest["vin_b"], strict=True)]
+    pairs = (
+        groups.select("position", "vins", F.explode("vins").alias("vin_a"))
+        .select("position", "vin_a", F.explode("vins").alias("vin_b")).where((F.col("vin_a") < F.col("vin_b")) & same[0] & same[1])
+        .distinct()
+    )
+    crashes = units.select("VIN", "CRASH_ID").distinct()
+    return (
+        pairs.select("*", F.explode(F.array("vin_a", "vin_b")).alias("VIN")).join(crashes, "VIN")
+        .groupBy("vin_a", "vin_b", "position").agg(F.count_distinct("CRASH_ID").alias("crashes"))
+    )
+
+
+VIN_TYPO_MATCHES_SQL = """
+WITH v AS (SELECT DISTINCT VIN, VEH_MAKE_ID, VEH_MOD_YEAR FROM units WHERE VIN <> ''),
+     m AS (SELECT *, unnest(range(1, length(VIN) + 1)) AS position FROM v),
+     k AS (SELECT *, left(VIN, position - 1) AS a, substr(VIN, position + 1) AS b FROM m),
+     p AS (SELECT DISTINCT x.VIN AS vin_a, y.VIN AS vin_b, CAST(x.position AS INT) AS position
+           FROM k x JOIN k y USING (VEH_MAKE_ID, VEH_MOD_YEAR, position, a, b) WHERE x.VIN < y.VIN)
+SELECT vin_a, vin_b, position, COUNT(DISTINCT CRASH_ID) AS crashes
+FROM p JOIN units ON VIN IN (vin_a, vin_b) GROUP BY ALL
+"""
