@@ -10,14 +10,14 @@ their number. Answers come from the write itself (observed row counts) or
 from the small ranked files just written, so they always agree with the
 files and no plan runs twice.
 
-Restarts. A result is marked complete only after its folder is fully
-written: a small marker table under ``{out_root}/_report/done/{name}``
-records the run it belongs to, its row count and its answer. A run started
-with ``resume=True`` and the same arguments skips results marked complete by
+Restarts. Runs started with ``resume=True`` can be continued: a result is marked complete
+only after its folder is fully written. A small marker table under ``{out_root}/_report/done/{name}``
+records the run it belongs to, its row count and its answer. The next such run
+with the same arguments skips results marked complete by
 the same run and rewrites every other folder in overwrite mode, which
 replaces anything a stopped write left behind. A finished run is closed, and a
 run over other input files (by name, size and time) never continues an older one. A
-new run has a new id, so markers of older runs are ignored.
+new run has a new id, so markers of older runs are ignored. Other runs list no files and write no records.
 """
 
 from __future__ import annotations
@@ -31,10 +31,13 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crashlens.operators.ranking import rank_order
 from crashlens.plans import analyses as A
-from crashlens.sources.sinks import write_result
+from crashlens.schema import EXTRACT_TABLES
+from crashlens.sources.sinks import read_result, write_result
+from crashlens.sources.tables import read_csv_table
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,9 @@ def analysis(name: str) -> Analysis:
     return next(a for a in ANALYSES if a.name == name)
 
 
+CRASH_IDS = StructType([StructField("CRASH_ID", LongType())])
+
+
 @dataclass
 class ReportResult:
     """Rows written per analysis (as a DataFrame) and each analysis's answer."""
@@ -91,6 +97,33 @@ class ReportResult:
     summary: DataFrame
     answers: dict[str, object]
     skipped: tuple[str, ...]
+    row_counts: dict[str, int]
+    fmt: str
+
+    def answer_rows(self) -> DataFrame:
+        """The answers as text: ``(analysis, item, answer)``.
+
+        A count has the item ``count``, a ranked key its rank and an ethnicity its body style. The insured damage pairs give the
+        number of their crashes and each crash ID, as item and answer. An empty ranked result has no row.
+        """
+        spark, rows, ids = self.summary.sparkSession, [], None
+        for a in (analysis(name) for name in self.answers):
+            answer = self.answers[a.name]
+            if a.answer == "count":
+                rows.append((a.name, "count", str(answer)))
+            elif a.answer == "crash_ids":
+                rows.append((a.name, "count", str(answer["count"])))
+                text = F.col("CRASH_ID").cast("string")
+                ids = read_result(spark, answer["crash_ids_path"], self.fmt, CRASH_IDS).select(
+                    F.lit(a.name).alias("analysis"), text.alias("item"), text.alias("answer")
+                )
+            elif a.answer == "table":
+                rows += [(a.name, row["VEH_BODY_STYL_ID"], row["PRSN_ETHNICITY_ID"]) for row in answer]
+            elif self.row_counts[a.name]:
+                keys = answer if a.answer == "keys" else [answer]
+                rows += [(a.name, str(rank), key) for rank, key in enumerate(keys, 1)]
+        given = spark.createDataFrame(rows, "analysis string, item string, answer string")
+        return given.unionAll(ids) if ids is not None else given
 
 
 def _marker_path(out_root: str, name: str) -> str:
@@ -110,7 +143,7 @@ def _answer_of(
     path: str,
     fmt: str,
     rows: int,
-    out_root: str,
+    ids_path: str,
     tables: dict[str, DataFrame],
 ) -> object:
     if analysis.answer == "count":
@@ -118,11 +151,10 @@ def _answer_of(
     if analysis.answer == "crash_ids":
         # The distinct crashes follow from two semi-joins on crash IDs; reading
         # the written pairs back would re-parse the largest output of the report.
-        ids_path = f"{out_root}/insured_damage_crashes"
         n = write_result(A.insured_damage_crashes(tables["damages"], tables["units"]), ids_path, fmt)
         return {"count": n, "crash_ids_path": ids_path}
     # Ranked results are single files in rank order, and small: a top list, or one row per body style.
-    written = spark.read.format(fmt).option("header", "true").load(path)
+    written = read_result(spark, path, fmt, analysis.compute(tables).schema)
     if analysis.answer == "table":
         return [r.asDict() for r in written.collect()]
     if analysis.answer == "first_key":
@@ -149,9 +181,12 @@ def run_report(
     resume: bool = False,
     only: Sequence[str] | None = None,
     concurrency: int = 4,
+    paths: dict[str, str] | None = None,
 ) -> ReportResult:
     """Computes and writes the ten analyses (or those named in ``only``) under ``out_root``.
 
+    ``paths`` gives results folders of their own; it may also name ``insured_damage_crashes``, the list of crash IDs.
+
     The analyses are independent, so up to ``concurrency`` of them are
     submitted at once from separate threads; Spark's scheduler interleaves
     their jobs, which keeps executors busy while one analysis waits on a
@@ -159,12 +194,14 @@ def run_report(
     """
     out_root = out_root.rstrip("/")
     chosen = [a for a in ANALYSES if only is None or a.name in only]
-    unknown = set(only or ()) - set(ANALYSIS_NAMES)
+    folders = {name: f"{out_root}/{name}" for name in (*ANALYSIS_NAMES, "insured_damage_crashes")}
+    unknown = (set(only or ()) - set(ANALYSIS_NAMES)) | (set(paths or ()) - set(folders))
+    folders |= paths or {}
     if unknown:
         raise ValueError(f"unknown analyses {sorted(unknown)}")
 
     run_path = f"{out_root}/_report/run"
-    inputs = _input_state(tables)
+    inputs = _input_state(tables) if resume else ""
 
     def record_run(finished: bool) -> None:
         spark.createDataFrame(
@@ -180,32 +217,46 @@ def run_report(
             run_id = previous[0]["run_id"]
     if run_id is None:
         run_id = uuid.uuid4().hex
-        record_run(finished=False)
+        if resume:
+            record_run(finished=False)
 
     def run_one(analysis: Analysis) -> tuple[int, object, bool]:
         marker = _marker_path(out_root, analysis.name)
         done = [r for r in _read_json_rows(spark, marker) if r["run_id"] == run_id] if resume else []
         if done:
             return int(done[0]["rows"]), json.loads(done[0]["answer"]), True
-        path = f"{out_root}/{analysis.name}"
+        path = folders[analysis.name]
         rows = write_result(analysis.compute(tables), path, fmt, ranked=analysis.ranked, order=analysis.order())
-        answer = _answer_of(spark, analysis, path, fmt, rows, out_root, tables)
-        spark.createDataFrame(
-            [(run_id, analysis.name, rows, json.dumps(answer, default=str))],
-            "run_id string, analysis string, rows bigint, answer string",
-        ).coalesce(1).write.mode("overwrite").json(marker)
+        answer = _answer_of(spark, analysis, path, fmt, rows, folders["insured_damage_crashes"], tables)
+        if resume:
+            spark.createDataFrame(
+                [(run_id, analysis.name, rows, json.dumps(answer, default=str))],
+                "run_id string, analysis string, rows bigint, answer string",
+            ).coalesce(1).write.mode("overwrite").json(marker)
         return rows, answer, False
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         outcomes = list(pool.map(run_one, chosen))
 
-    if len(chosen) == len(ANALYSES):
+    if resume and len(chosen) == len(ANALYSES):
         record_run(finished=True)
     counts = [(a.name, rows) for a, (rows, _, _) in zip(chosen, outcomes)]
     answers = {a.name: answer for a, (_, answer, _) in zip(chosen, outcomes)}
     skipped = tuple(a.name for a, (_, _, was_done) in zip(chosen, outcomes) if was_done)
     summary = spark.createDataFrame(counts, "analysis string, row_count bigint")
-    return ReportResult(summary=summary, answers=answers, skipped=skipped)
+    return ReportResult(summary, answers, skipped, dict(counts), fmt)
+
+
+def run_csv_report(
+    spark: SparkSession, inputs: dict[str, str], out_root: str, fmt: str = "csv", resume: bool = False,
+    paths: dict[str, str] | None = None, multi_line: bool = False,
+) -> ReportResult:
+    """Runs the report over raw CSV extracts; ``inputs`` names the path of each table.
+
+    ``multi_line`` is for extracts whose texts hold line breaks; see :func:`crashlens.sources.tables.read_csv_table`.
+    """
+    tables = {table: read_csv_table(spark, inputs[table], table, multi_line) for table in EXTRACT_TABLES}
+    return run_report(spark, tables, out_root, fmt, resume, paths=paths)
 
 
 REPORT_ROW_COUNTS_SQL = f"""
@@ -220,3 +271,20 @@ UNION ALL SELECT 'alcohol_zip_codes', COUNT(*) FROM ({A.ALCOHOL_ZIP_CODES_SQL})
 UNION ALL SELECT 'insured_damage_rows', COUNT(*) FROM ({A.INSURED_DAMAGE_ROWS_SQL})
 UNION ALL SELECT 'speeding_makes', COUNT(*) FROM ({A.SPEEDING_MAKES_SQL})
 """
+
+#: What :meth:`ReportResult.answer_rows` returns for the whole report.
+REPORT_ANSWERS_SQL = "\nUNION ALL\n".join([
+    *(f"SELECT '{name}' AS analysis, 'count' AS item, CAST(COUNT(*) AS VARCHAR) AS answer FROM ({sql})" for name, sql in {
+        "male_fatalities": A.MALE_FATALITIES_SQL, "two_wheelers": A.TWO_WHEELERS_SQL, "licensed_hit_and_run": A.LICENSED_HIT_AND_RUN_SQL,
+        "insured_damage_rows": A.INSURED_DAMAGE_CRASHES_SQL}.items()),
+    *(f"""SELECT '{name}', CAST(pos AS VARCHAR), {key} FROM (
+  SELECT {key}, ROW_NUMBER() OVER (ORDER BY {measure} DESC, {key} NULLS LAST) AS pos FROM ({sql})) WHERE pos <= {most}"""
+      for name, key, measure, sql, most in [
+          ("fatal_no_airbag_makes", "VEH_MAKE_ID", "count", A.FATAL_NO_AIRBAG_MAKES_SQL, 5),
+          ("non_female_states", "DRVR_LIC_STATE_ID", "count", A.NON_FEMALE_STATES_SQL, 1),
+          ("casualty_makes_3_to_5", "VEH_MAKE_ID", "TOTAL_CASUALTIES_AGG", A.CASUALTY_MAKES_3_TO_5_SQL, 3),
+          ("alcohol_zip_codes", "DRVR_ZIP", "count", A.ALCOHOL_ZIP_CODES_SQL, 5),
+          ("speeding_makes", "VEH_MAKE_ID", "count", A.SPEEDING_MAKES_SQL, 5)]),
+    f"SELECT 'top_ethnicity_by_body_style', VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID FROM ({A.TOP_ETHNICITY_BY_BODY_STYLE_SQL})",
+    f"SELECT 'insured_damage_rows', CAST(CRASH_ID AS VARCHAR), CAST(CRASH_ID AS VARCHAR) FROM ({A.INSURED_DAMAGE_CRASHES_SQL})",
+])

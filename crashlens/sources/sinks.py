@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.sources.tables import UNQUOTED_EMPTY_ONLY
+from crashlens.sources.tables import CSV_DIALECT, UNQUOTED_EMPTY_ONLY
 
 FORMATS = ("csv", "json", "parquet", "orc")
 
 
 def writer_options(fmt: str) -> dict[str, str]:
-    """Options that make a format round-trip exactly: header, outer spaces, microseconds."""
+    """Options that make a format round-trip exactly: header, outer spaces, line breaks, microseconds."""
     if fmt == "csv":
         return {
+            **CSV_DIALECT,
             "header": "true",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
@@ -60,11 +61,13 @@ def read_result(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
 
     CSV is read as text with its header and cast by column name, so an
     extra or reordered column cannot shift values; text keeps outer spaces
-    and leading zeros.
+    and leading zeros. Quoted texts may hold line breaks, so each file is read by one task; results are
+    written by many.
     """
     if fmt == "csv":
         raw = (
-            spark.read.option("header", "true")
+            spark.read.options(**CSV_DIALECT).option("header", "true")
+            .option("multiLine", "true")
             .option("inferSchema", "false")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")

@@ -23,6 +23,10 @@ from crashlens.schema import REQUIRED, SCHEMAS
 UNQUOTED_EMPTY_ONLY = "\u0000"
 
 
+#: A quote within a quoted field is doubled, a backslash is an ordinary character, and rows end with a line feed.
+CSV_DIALECT = {"escape": '"', "lineSep": "\n"}
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns that the analyses need."""
 
@@ -77,7 +81,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool
     parsed by one task, so such extracts should come as many files.
     """
     raw = (
-        spark.read.option("header", True)
+        spark.read.options(**CSV_DIALECT).option("header", True)
         .option("multiLine", multi_line)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")

@@ -32,7 +32,9 @@ def test_report_on_csv_extracts(spark, sf0001, tmp_path, capsys):
     for table in EXTRACT_TABLES:
         write_result(CrashDataset(spark, sf0001).table(table), str(tmp_path / f"{table}-extract"), "csv")
         paths += ["--csv", f"{table}={tmp_path / f'{table}-extract'}"]
-    assert main(["report", *paths, "--out", str(tmp_path / "a")]) == 0
+    own = str(tmp_path / "speeding")
+    assert main(["report", *paths, "--out", str(tmp_path / "a"), "--result", f"speeding_makes={own}", "--multi-line"]) == 0
+    assert os.path.exists(f"{own}/_SUCCESS") and not os.path.exists(tmp_path / "a" / "speeding_makes")
     from_csv = json.loads(capsys.readouterr().out)
     assert main(["report", "--root", sf0001, "--out", str(tmp_path / "b")]) == 0
     from_parquet = json.loads(capsys.readouterr().out)

@@ -42,7 +42,7 @@ def test_report_writes_every_result_and_answers(spark, sf001, tmp_path):
 def test_report_resumes_after_a_stop(spark, sf001, tmp_path):
     out = str(tmp_path / "report")
     tables = _tables(spark, sf001)
-    run_report(spark, tables, out, only=ANALYSIS_NAMES[:3])
+    run_report(spark, tables, out, only=ANALYSIS_NAMES[:3], resume=True)
     # Simulate a write cut off mid-way: a stray part file in a later result's folder.
     os.makedirs(f"{out}/licensed_hit_and_run", exist_ok=True)
     with open(f"{out}/licensed_hit_and_run/part-99999-stale.csv", "w") as fh:
@@ -55,9 +55,23 @@ def test_report_resumes_after_a_stop(spark, sf001, tmp_path):
     assert again.skipped == ()  # the run before had finished
 
 
+def test_an_ordinary_run_keeps_no_records(spark, sf0001, tmp_path):
+    run_report(spark, _tables(spark, sf0001), str(tmp_path), only=ANALYSIS_NAMES[:1])
+    assert os.listdir(tmp_path) == [ANALYSIS_NAMES[0]]
+
+
+def test_analysis_keeps_line_breaks(spark, tmp_path):
+    """A made-up person whose texts hold line breaks comes back as one row."""
+    persons = spark.createDataFrame(
+        [(1, "MALE", 3, 'a "b"\nc\r\nd\\')], "CRASH_ID long, PRSN_GNDR_ID string, DEATH_CNT int, PRSN_ETHNICITY_ID string"
+    )
+    run_report(spark, {"persons": persons}, str(tmp_path), only=["male_fatalities"])
+    assert rows_of(read_result(spark, f"{tmp_path}/male_fatalities", "csv", persons.schema)) == rows_of(persons)
+
+
 def test_changed_input_starts_a_new_run(spark, sf001, sf0001, tmp_path):
     out = str(tmp_path / "report")
-    run_report(spark, _tables(spark, sf0001), out, only=ANALYSIS_NAMES[:2])
+    run_report(spark, _tables(spark, sf0001), out, only=ANALYSIS_NAMES[:2], resume=True)
     resumed = run_report(spark, _tables(spark, sf001), out, resume=True)
     assert resumed.skipped == ()
     assert dict(rows_of(resumed.summary)) == dict(duck(sf001).execute(REPORT_ROW_COUNTS_SQL).fetchall())
@@ -78,13 +92,14 @@ def test_missing_required_column_fails_clearly(spark, sf001):
 
 @pytest.mark.parametrize("fmt", ["csv", "json", "parquet", "orc"])
 def test_result_round_trips_exact_values(spark, tmp_path, fmt):
-    # Made-up rows with outer spaces, leading zeros, NULLs and an empty text.
+    # Made-up rows with outer spaces, leading zeros, NULLs, line breaks, quotes, backslashes and an empty text.
+    texts = ["a\nb", "a\rb", "a\r\nb", "\n", 'say "no"', '"', "back\\slash", '\\"', "end\\", ",", "#1"]
     df = spark.createDataFrame(
-        [(" 02134 ", 3), ("02134", None), (None, 1), ("", 2)], "DRVR_ZIP string, count bigint"
+        [(" 02134 ", 3), ("02134", None), (None, 1), ("", 2), *((text, 4) for text in texts)], "DRVR_ZIP string, count bigint"
     )
     path = str(tmp_path / fmt)
-    assert write_result(df, path, fmt) == 4
-    assert write_result(df, path, fmt) == 4
+    assert write_result(df, path, fmt) == 15
+    assert write_result(df, path, fmt) == 15
     back = read_result(spark, path, fmt, df.schema)
     assert sorted(rows_of(back), key=str) == sorted(rows_of(df), key=str)
 
