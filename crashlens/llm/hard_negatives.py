@@ -196,22 +196,27 @@ def mine_hard_negatives(
     ).where("anchors > 0").collect()  # a row per dimension
     for group in groups:
         same = usable.where(F.size("vector") == group.dimension)
-        _mine(same, group.vectors, group.square**0.5, positives, negatives, lowest_percent, f"{folder}/{group.dimension}").write.parquet(
-            f"{folder}/found/dimension={group.dimension}"
-        )
+        _mine(
+            same, group.vectors, group.anchors, group.square**0.5, positives, negatives, lowest_percent, f"{folder}/{group.dimension}"
+        ).write.parquet(f"{folder}/found/dimension={group.dimension}")
     if not groups:
         return spark.createDataFrame([], RESULT)
     return spark.read.schema(RESULT).parquet(f"{folder}/found").select(*(c.split()[0] for c in RESULT.split(", ")))
 
 
 def _mine(
-    usable: DataFrame, total: int, length: float, positives: int, negatives: int, lowest_percent: int, folder: str
+    usable: DataFrame, total: int, anchor_rows: int, length: float, positives: int, negatives: int, lowest_percent: int, folder: str
 ) -> DataFrame:
     spark = usable.sparkSession
     sample = _plant(usable, total, length)
     placed = _place_all(usable, sample, f"{folder}/placed")
     first = F.min(F.struct("label", "vector", "leaf")).alias("first")
-    group = F.concat_ws("-", "first.leaf", F.pmod(F.xxhash64("vec_id"), F.lit(-(-total // GROUP_ANCHORS // len(sample.tree.rows)))))
+    # Anchors line up by leaf, and within a leaf by a hash; each group takes an equal stretch of the line.
+    shares = np.concatenate([[0.0], np.cumsum(sample.tree.rows) / total])
+    ends = F.array(*(F.lit(float(share)) for share in shares))
+    leaf, within = F.col("first.leaf").cast("int"), F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) / (1 << 20)
+    place = F.get(ends, leaf) * (1 - within) + F.get(ends, leaf + 1) * within
+    group = F.floor(place * -(-anchor_rows // GROUP_ANCHORS))
     anchors = placed.where("is_anchor").groupBy("vec_id").agg(first).select(
         F.col("vec_id").alias("anchor_id"), "first.label", "first.vector", group.alias("anchors")
     )

@@ -106,22 +106,33 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents that the quality model accepts."""
+    """The documents that the quality model accepts. Each row is judged by its text alone; a NULL text counts as empty."""
     graded = _graded(documents, corpus_table(spark, root, "labels"))
     return graded.where("kept").select(documents.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents without lines that an earlier one holds; ``n_chars`` follows the text."""
+    """The documents without lines that an earlier one holds; ``n_chars`` follows the text.
+
+    All rows stay. A NULL text becomes an empty one. Rows that share an id count as one document, rows without one keep all lines.
+    """
     return line_dedup.drop_shared_lines(documents).withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near-duplicates: the one with the smallest ``doc_id``."""
-    others = near_duplicates.near_duplicates(documents).where("doc_id != class_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """One document of each class of near-duplicates: the one stored first.
+
+    Rows are numbered and stored once, and classes name these numbers, so neither rows that share an id nor rows without one are
+    taken for each other. A text without words is a class of its own.
+    """
+    folder = run_folder(spark, "numbered_documents")
+    documents.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    classes = near_duplicates.near_duplicates(numbered.select(F.col("__row").alias("doc_id"), "text"))
+    others = classes.where("doc_id != class_id").select(F.col("doc_id").alias("__row"))
+    return numbered.join(others, "__row", "left_anti").select(documents.columns)
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents packed into training sequences; one row per piece."""
+    """The documents packed into training sequences; one row per piece. A NULL text is packed as its end mark alone."""
     return _packed(documents)

@@ -3,7 +3,8 @@
 The lines of all documents are exploded and their normal forms hashed. A hash found in at least
 ``min_documents`` documents is repeated, and its lines stay only in the document with the smallest id.
 The other documents are put together again from the lines left, by position. Counting combines
-map-side, so a line that a third of all documents share is no burden for one task.
+map-side, and the repeated hashes are stored before they are joined with all lines, so adaptive execution can spread a line
+that a third of all documents share over several tasks.
 """
 
 from __future__ import annotations
@@ -67,14 +68,14 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_characte
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "shared_lines")
-    line_hashes(documents.where(F.col("doc_id").isNotNull()), min_characters).write.parquet(folder)
-    lines = spark.read.parquet(folder)
-    shared = (
+    line_hashes(documents.where(F.col("doc_id").isNotNull()), min_characters).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    (
         lines.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count_distinct("doc_id").alias("documents"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= min_documents).write.parquet(f"{folder}/shared")
     )
     dropped = (
-        lines.join(shared, "line").where("doc_id != first_id")
+        lines.join(spark.read.parquet(f"{folder}/shared"), "line").where("doc_id != first_id")
         .groupBy("doc_id").agg(F.collect_set("line").alias("__dropped_lines"))
     )
     kept = documents.drop("n_lines", "n_dropped")

@@ -235,10 +235,10 @@ def near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.8, re
     classes = found.groupBy("set_id", "doc_id").agg(F.sum("links").alias("links")).join(
         component_labels(found, "doc_id", "root"), "doc_id"
     ).drop("doc_id")
-    members = sets.select("set_id", "doc_id", "copies").join(classes, "set_id", "left").select(
+    sets.select("set_id", "doc_id", "copies").join(classes, "set_id", "left").select(
         "set_id", F.coalesce("label", "doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
-    )
-    return sketched.select("doc_id", "set_id").join(members, "set_id", "left").select(
+    ).write.parquet(f"{folder}/members")  # stored, so that a set with very many copies can be split over tasks
+    return sketched.select("doc_id", "set_id").join(spark.read.parquet(f"{folder}/members"), "set_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links")
     )

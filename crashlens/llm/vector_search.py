@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import run_folder
+
 #: Queries scored together; with their vectors they are what one broadcast holds.
 QUERY_BLOCK = 4096
 #: Bins of a histogram.
@@ -127,8 +128,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, embedding:
 
     Vectors that are NULL or hold a NULL or non-finite component take no part, nor do rows without ``vec_id``.
     Only vectors of the same dimension are compared. A repeated ``vec_id`` is one vector per row, and none
-    of them is another's neighbour. Other columns are ignored; no vectors or no queries give no rows.
+    of them is another's neighbour; as a query, the smallest of them counts. Other columns are ignored; no vectors or no queries give no rows.
     """
+    spark = vectors.sparkSession
+    folder = run_folder(spark, "nearest_vectors")
     usable = vectors.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"), integer_vector(embedding).alias("vector"), is_query.alias("is_query")
     ).where("vector IS NOT NULL AND size(vector) > 0").withColumn("dimension", F.size("vector"))
@@ -142,7 +145,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, embedding:
         blocks = -(-group.queries // QUERY_BLOCK)
         for block in range(blocks):
             chosen = same.where("is_query").where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)
-            rows = chosen.select("vec_id", "vector").toArrow()
+            rows = chosen.groupBy("vec_id").agg(F.min("vector").alias("vector")).toArrow()
             if not rows.num_rows:
                 continue
             values = rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
@@ -151,9 +154,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, embedding:
                 rows["vec_id"].to_numpy(), values, -reach, 2 * reach + 1,
                 np.full(rows.num_rows, min(k, group.vectors - 1)),
             )
-            results.append(_search_block(same.select("vec_id", "vector"), queries, k))
-    schema = "query_id long, vec_id long, score long"
-    found = reduce(DataFrame.unionAll, results) if results else vectors.sparkSession.createDataFrame([], schema)
+            results.append(f"{folder}/{len(results)}")
+            _search_block(same.select("vec_id", "vector"), queries, k).write.parquet(results[-1])
+    found = spark.read.parquet(*results) if results else spark.createDataFrame([], "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

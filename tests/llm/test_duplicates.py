@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from crashlens.llm import exact_dedup, line_dedup, near_duplicates
+from crashlens.llm import exact_dedup, jobs, line_dedup, near_duplicates
 from crashlens.llm.tables import corpus_table
 
 
@@ -159,3 +159,20 @@ def test_near_duplicates_with_repeated_ids(spark):
 def test_banding_reaches_the_recall(threshold, recall):
     bands, rows = near_duplicates.banding(threshold, recall)
     assert 1 - (1 - threshold**rows) ** bands >= recall and bands * rows <= 100
+
+
+def test_different_texts_under_one_id(spark):
+    """Made-up rows: id 1 stands for two texts with the same ending, each with a copy."""
+    rows = [(1, "x" * 80 + "same end"), (2, "x" * 80 + "same end"), (1, "y" * 80 + "same end"), (3, "y" * 80 + " same end"), (4, "alone"), (4, "other")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    marked = Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.mark_duplicates(documents).collect())
+    assert marked == Counter([(1, 1, 2, True), (2, 1, 2, False), (1, 3, 2, False), (3, 3, 2, True), (4, 4, 1, True), (4, 4, 1, True)])
+
+
+def test_near_copies_go_and_unlike_texts_with_their_id_stay(spark):
+    """Made-up rows: id 1 stands for a text with a copy and for another text; two equal rows share id 5."""
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(0, text), (1, text), (1, "quite another text than the one above"), (5, "five equal words in here now"), (5, "five equal words in here now"), (None, "no id at all")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = Counter(r.text for r in jobs.keep_one_of_each_class(spark, documents, "").collect())
+    assert kept == Counter([text, rows[2][1], rows[3][1], rows[5][1]])

@@ -44,6 +44,14 @@ def test_ties_and_odd_vectors(spark, monkeypatch):
     assert vector_search.nearest_vectors(vectors, F.lit(False)).count() == 0
 
 
+def test_a_repeated_query_is_searched_once(spark):
+    """Made-up vectors of one component; the query's id occurs twice."""
+    rows = [(50, [1.0]), (50, [1.0]), *((i, [float(i)]) for i in range(1, 9))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(vectors, F.col("vec_id") == 50).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
+
+
 def test_held_out_grades(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     documents = corpus_table(spark, root, "documents").select("doc_id", "text")
