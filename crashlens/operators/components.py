@@ -12,9 +12,9 @@ holds the smallest crash ID of its component.
 The edge table is kept in memory and on disk (its lineage is one scan) and
 the labels are checkpointed every round to the shared checkpoint folder:
 lineage stays one round long, and a lost executor costs at most the
-current round. Hot VINs (one vehicle in a large share of
-crashes) are aggregated map-side and their join partitions are split by
-adaptive execution.
+current round. The rows of a hot VIN (one vehicle in a large share of
+crashes) are combined map-side when labels are chosen, but meet in one task
+when the labels go back to its crashes.
 """
 
 from __future__ import annotations

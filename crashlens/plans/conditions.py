@@ -176,10 +176,10 @@ FROM c
 """
 
 
-def make_model_year_casualties(units: DataFrame, first_year: int = 1900, last_year: int = 2030) -> DataFrame:
+def make_model_year_casualties(units: DataFrame, unknown_years: tuple[int, ...] = (0, 9999)) -> DataFrame:
     """Unit rows and casualties (injuries plus deaths) per known make and model year.
 
-    Model years outside ``first_year``..``last_year`` (0 and 9999 occur) and
+    Model years that stand for an unknown one and
     NULL are reported together as a NULL year; a row with either count NULL
     adds no casualties.
     """
@@ -187,7 +187,7 @@ def make_model_year_casualties(units: DataFrame, first_year: int = 1900, last_ye
     casualties = F.col("TOT_INJRY_CNT").cast("long") + F.col("DEATH_CNT").cast("long")
     return (
         units.where(F.col("VEH_MAKE_ID").isNotNull() & (F.col("VEH_MAKE_ID") != S.NA))
-        .select("VEH_MAKE_ID", F.when(year.between(first_year, last_year), year).alias("model_year"),
+        .select("VEH_MAKE_ID", F.when(~year.isin(*unknown_years), year).alias("model_year"),
                 casualties.alias("_casualties"))
         .groupBy("VEH_MAKE_ID", "model_year")
         .agg(F.count(F.lit(1)).alias("units"), F.sum("_casualties").alias("casualties"))
@@ -195,7 +195,7 @@ def make_model_year_casualties(units: DataFrame, first_year: int = 1900, last_ye
 
 
 MAKE_MODEL_YEAR_CASUALTIES_SQL = """
-SELECT VEH_MAKE_ID, CASE WHEN VEH_MOD_YEAR BETWEEN 1900 AND 2030 THEN VEH_MOD_YEAR END AS model_year,
+SELECT VEH_MAKE_ID, CASE WHEN VEH_MOD_YEAR NOT IN (0, 9999) THEN VEH_MOD_YEAR END AS model_year,
        COUNT(*) AS units, CAST(SUM(CAST(TOT_INJRY_CNT AS BIGINT) + DEATH_CNT) AS BIGINT) AS casualties
 FROM units WHERE VEH_MAKE_ID <> 'NA' GROUP BY 1, 2
 """

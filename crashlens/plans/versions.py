@@ -156,9 +156,10 @@ GROUP BY 1
 # --- a current-state crash table kept up to date by merges ------------------------------------
 #
 # The table is a folder of Parquet files to which every merge appends the highest version of each crash in
-# its batch; nothing is rewritten, so a merge costs what its batch costs. Readers take the highest version per
-# crash. A batch merged twice, or replayed by a restarted stream, therefore changes nothing, and neither
-# does a late lower version. Voided versions stay in the table as markers that hide their crash.
+# its batch, if the table doesn't hold it yet; nothing is rewritten, and readers take the highest version per
+# crash. A batch merged twice leaves the table as it was, and so does a late lower version. Streams append without
+# reading the table; a batch that a restarted one replays adds copies, which change nothing for readers. Voided
+# versions stay in the table as markers that hide their crash. Compact the table once it holds several rows per crash.
 
 
 def read_crash_state(spark, table: str) -> DataFrame:
@@ -186,8 +187,9 @@ def create_crash_table(spark, table: str, crashes: DataFrame) -> None:
 
 def merge_crash_versions(spark, table: str, batch: DataFrame) -> DataFrame:
     """Merges a batch of report versions into the existing table; returns the visible state."""
-    read_crash_state(spark, table)
-    append_crash_versions(table, batch)
+    held = read_crash_state(spark, table).select("CRASH_ID", F.col("REPORT_VERSION").alias("_held"))
+    higher = latest_versions(batch).join(held, "CRASH_ID", "left").where("_held IS NULL OR REPORT_VERSION > _held")
+    append_crash_versions(table, higher)
     return visible_crashes(read_crash_state(spark, table))
 
 

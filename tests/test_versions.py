@@ -41,7 +41,9 @@ def test_merge_rules(spark, tmp_path):
                    .select("CRASH_ID", "REPORT_VERSION", "RPT_STATUS", "RPT_CNTY_ID").collect())
     expected = [(1, 2, "AMENDED", "AA"), (3, 2, "AMENDED", "C"), (4, 1, "ORIGINAL", "D")]
     assert first == expected
+    stored = spark.read.parquet(table).count()
     merge_crash_versions(spark, table, batch)
+    assert spark.read.parquet(table).count() == stored
     assert _visible(spark, table) == expected
     voided = read_crash_state(spark, table).where(F.col("CRASH_ID") == 2).first()
     assert (voided.REPORT_VERSION, voided.RPT_STATUS) == (2, "VOIDED")
