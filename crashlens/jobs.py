@@ -8,6 +8,7 @@ to a folder of their own, as the report does, and read back from it.
 from __future__ import annotations
 
 import re
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,12 @@ from crashlens.plans import patterns as N
 from crashlens.plans import questions as Q
 from crashlens.plans import vehicles_and_people as P
 from crashlens.plans import versions as V
+from crashlens.plans import zones as Z
 from crashlens.plans.report import analysis, run_report
 from crashlens.plans.risk_models import fatality_risk, injury_risk
 from crashlens.plans import table_operations as T
 from crashlens.sources.sinks import read_result, roundtrip, write_result
-from crashlens.streaming import feeds
+from crashlens.streaming import feeds, surges
 from crashlens.schema import ALL_CRASH_TABLES, EXTRACT_TABLES
 from crashlens.session import run_folder, shared_folder
 from crashlens.sources.tables import CrashDataset
@@ -404,6 +406,18 @@ def stream_daily_crash_counts(spark: SparkSession, root: str) -> DataFrame:
     return feeds.read_snapshot(spark, f"{run}/out/current", feeds.DAILY_COUNTS)
 
 
+def county_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the report versions as a feed; returns the hours in which a county sent unusually many new reports.
+
+    The table is complete, so a clock row after its newest report ends the last hour.
+    """
+    run, feed = run_folder(spark, "county_surge_alerts"), _feed(root, "crashes")
+    newest = _data(spark, root).crashes.agg(F.max("LOAD_TS").alias("newest")).first().newest or datetime(1970, 1, 1)
+    surges.write_clock(spark, f"{run}/clock", newest + timedelta(hours=2))
+    surges.run_surge_alerts(spark, clock=f"{run}/clock", out=f"{run}/out", checkpoint=f"{run}/checkpoint", **feed).awaitTermination()
+    return surges.read_surges(spark, f"{run}/out")
+
+
 def stream_speeding_makes(spark: SparkSession, root: str) -> DataFrame:
     """Streams the charges as a feed against fixed persons and units; returns the top speeding makes."""
     d = _data(spark, root)
@@ -738,6 +752,12 @@ def secondary_crashes(spark: SparkSession, root: str) -> DataFrame:
     return N.secondary_crashes(_data(spark, root).crashes)
 
 
+def crash_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Connected areas with many crashes; writes the zone of every crash that has one."""
+    d = _data(spark, root)
+    return Z.crash_zones(d.crashes, d.persons, run_folder(spark, "crash_zones"))
+
+
 # --- comparisons and periods ---------------------------------------------------------------
 
 
