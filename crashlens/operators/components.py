@@ -13,19 +13,28 @@ The edge table is kept in memory and on disk (its lineage is one scan) and
 the labels are checkpointed every round to the shared checkpoint folder:
 lineage stays one round long, and a lost executor costs at most the
 current round. The rows of a hot VIN (one vehicle in a large share of
-crashes) are combined map-side when labels are chosen, but meet in one task
-when the labels go back to its crashes.
+crashes) are combined map-side when labels are chosen. The chosen labels are
+stored before they go back to the crashes, so adaptive execution sees two
+separate inputs of that join and can split the hot VIN over several tasks.
 """
 
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from crashlens.session import ensure_checkpoint_dir
+from crashlens.session import ensure_checkpoint_dir, run_folder
+
+
+def spread_to_nodes(edges: DataFrame, per_link: DataFrame, node: str, link: str, path: str) -> DataFrame:
+    """``(node, label)``: the smallest ``link_label`` of each node's links; ``per_link`` is stored at ``path`` first."""
+    per_link.write.parquet(path)
+    stored = edges.sparkSession.read.schema(per_link.schema).parquet(path)
+    return edges.join(stored, link).groupBy(node).agg(F.min("link_label").alias("label"))
 
 
 def component_labels(edges: DataFrame, node: str, link: str) -> DataFrame:
@@ -42,6 +51,7 @@ def component_labels(edges: DataFrame, node: str, link: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     edges = edges.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    folder, rounds = run_folder(spark, "component_labels"), count()
     labels = None
     previous = None
     try:
@@ -51,7 +61,7 @@ def component_labels(edges: DataFrame, node: str, link: str) -> DataFrame:
                 per_link = edges.groupBy(link).agg(F.min(node).alias("link_label"))
             else:
                 per_link = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
-            spread = edges.join(per_link, link).groupBy(node).agg(F.min("link_label").alias("label"))
+            spread = spread_to_nodes(edges, per_link, node, link, f"{folder}/round={next(rounds)}")
             hop = spread.select(F.col(node).alias("_via"), F.col("label").alias("_hop"))
             jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
                 node, F.least("label", F.coalesce("_hop", "label")).alias("label")

@@ -3,6 +3,7 @@ spread over several tasks instead of one."""
 
 from pyspark.sql import functions as F
 
+from crashlens.operators.components import component_labels, spread_to_nodes
 from crashlens.plans import analyses as A
 
 HOT = 3000
@@ -49,3 +50,26 @@ def test_hot_crash_pair_rows_are_spread(spark):
     assert sum(r["count"] for r in per_task) == HOT * HOT
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < HOT * HOT
+
+
+def test_hot_link_is_split(spark, tmp_path):
+    """A made-up vehicle in 100,000 crashes: with low limits, the final plan splits its rows."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+    }
+    edges = spark.range(100_100).select("id", F.greatest(F.col("id") - 100_000, F.lit(0)).alias("link")).repartition(8)
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        per_link = edges.groupBy("link").agg(F.min("id").alias("link_label"))
+        labels = spread_to_nodes(edges, per_link, "id", "link", str(tmp_path / "labels"))
+        assert len(labels.collect()) == 100_100
+        assert "skew=true" in labels._jdf.queryExecution().executedPlan().toString()
+        sizes = component_labels(edges, "id", "link").groupBy("label").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(row["count"] for row in sizes) == [1] * 99 + [100_001]
