@@ -60,7 +60,7 @@ def test_hot_link_is_split(spark, tmp_path):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
     }
     edges = spark.range(100_100).select("id", F.greatest(F.col("id") - 100_000, F.lit(0)).alias("link")).repartition(8)
-    before = {key: spark.conf.get(key) for key in limits}
+    before = {key: spark.conf.get(key, None) for key in limits}
     try:
         for key, value in limits.items():
             spark.conf.set(key, value)
@@ -71,5 +71,8 @@ def test_hot_link_is_split(spark, tmp_path):
         sizes = component_labels(edges, "id", "link").groupBy("label").count().collect()
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     assert sorted(row["count"] for row in sizes) == [1] * 99 + [100_001]
