@@ -19,6 +19,23 @@ def fatal_crash_ids(persons: DataFrame) -> DataFrame:
     return persons.where(F.col("PRSN_INJRY_SEV_ID") == S.KILLED).select("CRASH_ID", F.lit(1).alias("_fatal")).distinct()
 
 
+def within_reach(points: DataFrame, others: DataFrame, reach: dict[str, tuple[float, float]], prefix: str = "_") -> DataFrame:
+    """Pairs of rows of both tables that may be near; the columns of ``others`` get the ``prefix``.
+
+    No pair is left out whose second value lies in ``value - before`` to ``value + after`` for each column of ``reach``, which holds
+    ``(before, after)``. Cells are twice as wide as that range, so a row of ``points`` is copied to the cell or two that its range
+    touches along each column, and a row of ``others`` stays single. The caller drops pairs that are too far apart.
+    """
+    ends = {c: (f"_cell_{c}", 2.0 * (before + after)) for c, (before, after) in reach.items()}
+    others = others.withColumnsRenamed({c: f"{prefix}{c}" for c in others.columns})
+    others = others.withColumns({cell: F.floor(F.col(f"{prefix}{c}") / width) for c, (cell, width) in ends.items()})
+    for c, (cell, width) in ends.items():
+        first, last = F.floor((F.col(c) - reach[c][0]) / width), F.floor((F.col(c) + reach[c][1]) / width)
+        points = points.withColumn(cell, F.explode(F.sequence(first, last)))
+    cells = [cell for cell, _ in ends.values()]
+    return points.join(others, cells).drop(*cells)
+
+
 def crash_black_spots(crashes: DataFrame, persons: DataFrame, radius: float = 500.0) -> DataFrame:
     """For every located current crash, the other crashes and fatal crashes within ``radius`` metres.
 
@@ -69,9 +86,8 @@ def secondary_crashes(crashes: DataFrame, hours: float = 2.0, radius: float = 20
     """Current crashes that happened at most ``hours`` after and ``radius`` metres from another one.
 
     ``earlier_crashes`` counts those others, ``primary_crash_id`` is the latest of them (the smallest id of equally late ones),
-    and ``minutes_after`` the time since. Crashes without a place are left out. Places are cubes of the radius's size, as in
-    :func:`crash_black_spots`, and times periods of ``hours``. A crash is compared with those in the cubes around its own,
-    in its own period and the one before, so the work grows with how many crashes one place sees within hours.
+    and ``minutes_after`` the time since. Crashes without a place are left out. Crashes meet in cells of space and time
+    (:func:`within_reach`), so the work grows with how many crashes one area sees within hours.
     """
     span = round(hours * 3_600_000_000)
     lat, lon = F.radians("LATITUDE"), F.radians("LONGITUDE")
@@ -79,16 +95,12 @@ def secondary_crashes(crashes: DataFrame, hours: float = 2.0, radius: float = 20
     located = current_crashes(crashes).where("LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL").select(
         "CRASH_ID", F.unix_micros("CRASH_TS").alias("at"), *((EARTH_RADIUS * value).alias(axis) for axis, value in place.items())
     )
-    cell = {f"c{axis}": F.floor(F.col(axis) / radius) for axis in place} | {"period": F.floor(F.col("at") / span)}
-    earlier = located.withColumns(cell).withColumnsRenamed({c: f"_{c}" for c in located.columns})
-    later = located.withColumns(cell).withColumn("period", F.explode(F.array(F.col("period"), F.col("period") - 1)))
-    for axis in place:
-        later = later.withColumn(f"c{axis}", F.explode(F.sequence(F.col(f"c{axis}") - 1, F.col(f"c{axis}") + 1)))
+    pairs = within_reach(located, located, {axis: (radius, radius) for axis in place} | {"at": (span, 0)})
     chord = 2 * EARTH_RADIUS * math.sin(radius / (2 * EARTH_RADIUS))
     distance = sum((F.col(axis) - F.col(f"_{axis}")) ** 2 for axis in place)
     since = F.col("at") - F.col("_at")
     return (
-        later.join(earlier, list(cell)).where((since > 0) & (since <= span) & (distance <= chord**2))
+        pairs.where((since > 0) & (since <= span) & (distance <= chord**2))
         .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("earlier_crashes"), F.min(F.struct(since.alias("since"), "_CRASH_ID")).alias("last"))
         .select("CRASH_ID", "earlier_crashes", F.col("last._CRASH_ID").alias("primary_crash_id"),
                 (F.col("last.since") / 60_000_000).alias("minutes_after"))

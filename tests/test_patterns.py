@@ -1,5 +1,6 @@
 """Consistency checks, count revisions and crash patterns against SQL and brute force."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -49,3 +50,17 @@ def test_subsets_of_frequent_combinations_are_frequent(spark, sf0001):
     assert found
     for items, crashes in found.items():
         assert all(found[s] >= crashes for s in combinations(items, len(items) - 1) if s)
+
+
+def test_rows_within_reach_meet_with_few_copies(spark):
+    """Made-up points: no near pair is lost, also below zero, and rows meet in far fewer cells than the 27 around their own."""
+    rng = random.Random(3)
+    rows = [(i, *(rng.uniform(-40, 40) for _ in range(3))) for i in range(600)]
+    points, reach = spark.createDataFrame(rows, "id int, x double, y double, z double"), dict.fromkeys("xyz", (5.0, 5.0))
+    pairs = patterns.within_reach(points, points, reach)
+    near = pairs.where("abs(x - _x) <= 5 AND abs(y - _y) <= 5 AND abs(z - _z) <= 5").select("id", "_id").collect()
+    expected = {(a[0], b[0]) for a in rows for b in rows if all(abs(p - q) <= 5 for p, q in zip(a[1:], b[1:]))}
+    assert len(near) == len(expected) and {tuple(r) for r in near} == expected
+    everywhere = spark.range(1).selectExpr("explode(sequence(-9, 9)) AS x").selectExpr("20D * x + 10 AS x")
+    every = everywhere.crossJoin(everywhere.withColumnRenamed("x", "y")).crossJoin(everywhere.withColumnRenamed("x", "z"))
+    assert patterns.within_reach(points, every, reach).count() < 5 * len(rows)
