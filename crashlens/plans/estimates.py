@@ -53,14 +53,20 @@ def approx_age_quantiles_by_make(persons: DataFrame, units: DataFrame, accuracy:
 
     A person belongs to the unit with the same crash and unit number; the
     quantile rank error is at most ``1 / accuracy`` of the group size.
+
+    Both tables may have a row for every person or vehicle, so they are
+    always joined by sorting: a few coded columns look small enough to
+    broadcast by their compressed files, but would fill the driver. One
+    summary holds both quantiles of a make.
     """
     people = distinct_persons(persons, "PRSN_AGE").where(F.col("PRSN_AGE").isNotNull()).select(*UNIT_KEY, "PRSN_AGE")
     makes = distinct_units(units, "VEH_MAKE_ID")
-    joined = people.join(makes, list(UNIT_KEY))
+    joined = people.hint("merge").join(makes, list(UNIT_KEY))
     return joined.groupBy("VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("persons"),
-        F.percentile_approx("PRSN_AGE", 0.5, accuracy).cast("int").alias("age_p50"),
-        F.percentile_approx("PRSN_AGE", 0.9, accuracy).cast("int").alias("age_p90"),
+        F.percentile_approx("PRSN_AGE", [0.5, 0.9], accuracy).alias("ages"),
+    ).select(
+        "VEH_MAKE_ID", "persons", F.col("ages")[0].cast("int").alias("age_p50"), F.col("ages")[1].cast("int").alias("age_p90")
     )
 
 

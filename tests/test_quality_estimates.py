@@ -130,3 +130,8 @@ def test_vin_groups_match_union_find(spark, data_dir, folder):
     edges = duck(root).execute("SELECT DISTINCT CRASH_ID, VIN FROM units WHERE VIN IS NOT NULL").fetchall()
     got = Counter(tuple(r) for r in jobs.vin_linked_crash_groups(spark, root).collect())
     assert got == _union_find(edges)
+
+
+def test_age_quantiles_never_broadcast_a_table(spark, sf001):
+    plan = jobs.approx_age_quantiles_by_make(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
