@@ -78,6 +78,46 @@ def component_labels(edges: DataFrame, node: str, link: str) -> DataFrame:
         edges.unpersist()
 
 
+def smallest_linked(links: DataFrame, folder: str) -> DataFrame:
+    """``(node, label)`` of every node of the pairs ``(node, other_node)``; label = smallest node that links lead to.
+
+    For graphs with many links per node. Each round, every node joins its smallest neighbour, the trees that this makes become
+    single nodes, and only links between different trees go on, each once. So links get much fewer from round to round.
+    Each step is stored in ``folder``, which this run must have for itself.
+    """
+    numbers = count()
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = f"{folder}/step={next(numbers)}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def hop(labels: DataFrame, name: str) -> DataFrame:
+        return labels.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
+
+    rounds = []
+    while not rounds or not links.isEmpty():
+        both = links.select("node", "other_node").unionAll(links.select("other_node", "node"))
+        labels = stored(both.groupBy("node").agg(F.min(F.least("node", "other_node")).alias("label")))
+        moved = True
+        while moved:
+            step = stored(labels.join(hop(labels, "via"), F.col("label") == F.col("via")).select(
+                "node", F.col("via_label").alias("label"), (F.col("via_label") < F.col("label")).alias("moved")
+            ))
+            labels, moved = step.select("node", "label"), not step.where("moved").isEmpty()
+        rounds.append(labels)
+        ends = links.join(hop(labels, "node"), "node").join(hop(labels, "other_node"), "other_node").where("node_label != other_node_label")
+        links = stored(ends.select(
+            F.least("node_label", "other_node_label").alias("node"), F.greatest("node_label", "other_node_label").alias("other_node")
+        ).distinct())
+    labels = rounds.pop()
+    while rounds:
+        labels = rounds.pop().join(hop(labels, "via"), F.col("label") == F.col("via"), "left").select(
+            "node", F.coalesce("via_label", "label").alias("label")
+        )
+    return labels
+
+
 def vin_linked_crash_groups(units: DataFrame) -> DataFrame:
     """Every crash with a non-NULL VIN, its group (smallest crash ID) and the group's size.
 

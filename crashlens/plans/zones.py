@@ -3,8 +3,8 @@
 Places are laid in cubes so small that all crashes of one cube are near each other. A cube with enough crashes therefore needs no
 distances: all of them are cores, and one zone holds them. Only the few crashes of sparse cubes are compared with the places around them.
 Two cubes of cores are linked when any two of their cores are near. One core for each small part of a cube shows
-that for most pairs; the rest are compared core by core. So work grows with the places, also in a dense city, save for dense
-cubes that lie next to each other without being linked.
+that for most pairs; the others are compared core by core if a part with several cores could still link them. So work grows with
+the places, also in a dense city, save for dense cubes that lie next to each other without being linked.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.components import component_labels
-from crashlens.plans.patterns import EARTH_RADIUS, fatal_crash_ids
+from crashlens.operators.components import smallest_linked
+from crashlens.plans.patterns import EARTH_RADIUS, fatal_crash_ids, within_reach
 from crashlens.plans.versions import CURRENT_CRASHES_SQL, current_crashes
 
 AXES = ("x", "y", "z")
@@ -60,16 +60,11 @@ def crash_zones(crashes: DataFrame, persons: DataFrame, folder: str, radius: flo
     )
     cubes = places.groupBy("cube").agg((F.sum("n") >= least).alias("dense"))
     places = _stored(places.join(cubes, "cube"), f"{folder}/places")
-    cubes = places.select("cube").distinct()
-    around = cubes.select("cube", *(F.col(f"cube.{axis}").alias(axis) for axis in AXES))
-    for axis in AXES:
-        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 2, F.col(axis) + 2)))
-    neighbours = _stored(
-        around.select("cube", F.struct(*AXES).alias("other_cube")).join(_other(cubes), "other_cube"), f"{folder}/neighbours"
-    )
 
-    sparse = places.where("NOT dense").join(neighbours, "cube")
-    near = sparse.join(_other(places), "other_cube").where(_distance() <= chord**2).groupBy("id").agg(F.sum("other_n").alias("near"))
+    def meet(points: DataFrame, others: DataFrame, metres: float) -> DataFrame:
+        return within_reach(points, others, {axis: (metres, metres) for axis in AXES}, "other_").where(_distance() <= metres**2)
+
+    near = meet(places.where("NOT dense").select("id", *AXES), places.select("n", *AXES), chord).groupBy("id").agg(F.sum("other_n").alias("near"))
     places = _stored(
         places.join(near, "id", "left").withColumn("core", F.col("dense") | (F.col("near") >= least)), f"{folder}/judged_places"
     )
@@ -78,26 +73,30 @@ def crash_zones(crashes: DataFrame, persons: DataFrame, folder: str, radius: flo
     cores = _stored(cores.select("id", "LATITUDE", "LONGITUDE", "cube", *AXES).join(nodes, "cube"), f"{folder}/cores")
 
     part = F.struct(*(F.floor(F.col(axis) / (side / PARTS)).alias(axis) for axis in AXES))
-    samples = cores.groupBy("node", part.alias("part")).agg(F.min_by(F.struct(*AXES), "id").alias("at")).select("node", "at.*")
-    nodes = cores.select("cube", "node").distinct()
-    pairs = neighbours.join(nodes, "cube").join(_other(nodes), "other_cube").where("node < other_node").select("node", "other_node")
-
-    def linked(pairs: DataFrame, points: DataFrame) -> DataFrame:
-        both = pairs.join(points, "node").join(_other(points), "other_node")
-        return both.where(_distance() <= chord**2).select("node", "other_node").distinct()
-
-    links = _stored(linked(pairs, samples), f"{folder}/links")
-    rest = linked(pairs.join(links, ["node", "other_node"], "left_anti"), cores.select("node", *AXES))
-    links = links.unionByName(rest)
-    edges = links.unionAll(links.select("other_node", "node")).unionAll(nodes.select("node", F.col("node").alias("other_node")))
-    labels = component_labels(edges, "node", "other_node").withColumnRenamed("label", "zone_id")
+    samples = cores.groupBy("node", part.alias("part")).agg(
+        F.min_by(F.struct(*AXES), "id").alias("at"), (F.count(F.lit(1)) > 1).alias("several")
+    ).select("node", "at.*", "several")
+    # Near cores lie at most a part's diagonal from the samples of their parts.
+    reach = chord + 2 * math.sqrt(3) * side / PARTS
+    pairs = _stored(
+        meet(samples, samples, reach * (1 + 1e-9)).where("node < other_node").groupBy("node", "other_node")
+        .agg((F.min(_distance()) <= chord**2).alias("linked"), F.bool_or(F.expr("several OR other_several")).alias("several")), f"{folder}/pairs",
+    )
+    points = cores.select("node", *AXES)
+    rest = pairs.where("several AND NOT linked").join(points, "node").join(_other(points), "other_node").where(_distance() <= chord**2)
+    links = _stored(
+        pairs.where("linked").select("node", "other_node").unionByName(rest.select("node", "other_node").distinct()), f"{folder}/links"
+    )
+    labels = smallest_linked(links, f"{folder}/labels")
 
     nearest = (
-        places.where("NOT core").join(neighbours, "cube").join(_other(cores), "other_cube").where(_distance() <= chord**2)
+        meet(places.where("NOT core").select("LATITUDE", "LONGITUDE", *AXES), cores.select("id", "node", *AXES), chord)
         .groupBy("LATITUDE", "LONGITUDE").agg(F.min(F.struct(_distance().alias("d"), "other_id", "other_node")).alias("core"))
         .select("LATITUDE", "LONGITUDE", F.col("core.other_node").alias("node"))
     )
-    zones = cores.select("LATITUDE", "LONGITUDE", "node").unionByName(nearest).join(labels, "node")
+    zones = cores.select("LATITUDE", "LONGITUDE", "node").unionByName(nearest).join(labels, "node", "left").select(
+        "LATITUDE", "LONGITUDE", F.coalesce("label", "node").alias("zone_id")
+    )
     assigned = _stored(
         located.join(zones, ["LATITUDE", "LONGITUDE"]).select("CRASH_ID", "zone_id", F.col("_fatal").isNotNull().alias("fatal")),
         f"{folder}/zones",
