@@ -30,6 +30,21 @@ def _raw_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     )
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether both tables hold the same rows, each equally often, in the columns of ``b``.
+
+    Every value of every row goes into four 64-bit hashes, whose sums over the table are compared with no row leaving its task.
+    Different tables agree in all four by a chance of about 1 in 2^250.
+    """
+
+    def sums(df: DataFrame) -> tuple:
+        values = [x for f in b.schema for x in (F.col(f.name).isNull(), F.col(f.name).cast(f.dataType))]
+        hashes = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in range(4)]
+        return tuple(df.agg(F.count(F.lit(1)), *hashes).first())
+
+    return sums(a) == sums(b)
+
+
 def ingest_csv_extract(
     spark: SparkSession,
     csv_root: str,
@@ -53,9 +68,7 @@ def ingest_csv_extract(
         typed.write.mode("overwrite").parquet(f"{out_root}/{table}")
         matches = None
         if expected is not None and table in expected:
-            ref = expected[table]
-            written = spark.read.parquet(f"{out_root}/{table}").select(*ref.columns)
-            matches = written.exceptAll(ref).isEmpty() and ref.exceptAll(written).isEmpty()
+            matches = same_rows(spark.read.parquet(f"{out_root}/{table}"), expected[table])
         out.append((table, read_obs.get["n"], write_obs.get["n"], matches))
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint, matches boolean")
 

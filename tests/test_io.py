@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from crashlens.sources.ingest import ingest_csv_extract, inferred_types
+from crashlens.sources.ingest import ingest_csv_extract, inferred_types, same_rows
 from crashlens.sources.sinks import read_result, write_result
 from crashlens.sources.tables import MissingColumnsError, read_csv_table
 
@@ -79,3 +79,13 @@ def test_overwrite_replaces_old_files(spark, tmp_path):
     write_result(spark.range(3), path, "parquet", ranked=True)
     assert spark.read.parquet(path).count() == 3
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+
+
+def test_same_rows_counts_repeats_and_nulls(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, n int")
+
+    one, two = ("x", None, 1), (None, "x", 1)
+    assert same_rows(table(one, two, one), table(one, one, two))
+    assert not same_rows(table(one, two, two), table(one, one, two))
+    assert not same_rows(table(one), table(two)) and not same_rows(table(one), table(one, one))
