@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,16 +75,24 @@ SELECT CASE WHEN safe THEN a END AS age_band, CASE WHEN safe THEN g END AS PRSN_
 def vin_typo_matches(units: DataFrame) -> DataFrame:
     """Pairs of VINs that differ in one character and share a make and model year: probably one vehicle, mistyped once.
 
-    Returns the two VINs in binary order, the ``position`` where they differ and the ``crashes`` with either. Each VIN is put
-    under a hash of every form of it with one character left out, so near VINs meet in small groups: their members differ
-    in a single character. Text is compared exactly; NULL makes and years never match.
+    Returns the two VINs in binary order, the ``position`` where they differ and the ``crashes`` with either. Near VINs are
+    equal in one half, so each VIN is shuffled twice, by either half. If others share that half, the VIN is put there under a
+    hash of every form of it with one character of the other half left out, so near VINs meet in small groups: their members
+    differ in a single character. Text is compared exactly; NULL makes and years never match.
     """
     vehicles = units.where("VIN IS NOT NULL AND VEH_MAKE_ID IS NOT NULL AND VEH_MOD_YEAR IS NOT NULL")
-    position = F.explode(F.sequence(F.lit(1), F.char_length("VIN"))).alias("position")
+    middle = F.expr("char_length(VIN) div 2").cast("int")
+    halves = (
+        vehicles.where("VIN != ''").select("VIN", "VEH_MAKE_ID", "VEH_MOD_YEAR").distinct()
+        .select("*", middle.alias("middle"), F.explode(F.array(F.lit(True), F.lit(False))).alias("late")).where("late OR middle > 0")
+        .withColumn("half", F.expr("xxhash64(VEH_MAKE_ID, VEH_MOD_YEAR, late, if(late, left(VIN, middle), substring(VIN, middle + 1)))"))
+        .withColumn("sharing", F.count(F.lit(1)).over(Window.partitionBy("half"))).where("sharing > 1")
+    )
+    position = F.expr("explode(if(late, sequence(middle + 1, char_length(VIN)), sequence(1, middle)))").alias("position")
     rest = {vin: (F.expr(f"substring({vin}, 1, position - 1)"), F.expr(f"substring({vin}, position + 1)")) for vin in ("VIN", "vin_a", "vin_b")}
     groups = (
-        vehicles.where("VIN != ''").select("VIN", "VEH_MAKE_ID", "VEH_MOD_YEAR").distinct().select("*", position)
-        .groupBy("position", F.xxhash64("VEH_MAKE_ID", "VEH_MOD_YEAR", *rest["VIN"]).alias("form"))
+        halves.select("half", "VIN", "VEH_MAKE_ID", "VEH_MOD_YEAR", position)
+        .groupBy("half", "position", F.xxhash64("VEH_MAKE_ID", "VEH_MOD_YEAR", *rest["VIN"]).alias("form"))
         .agg(F.collect_set("VIN").alias("vins")).where(F.size("vins") > 1)
     )
     same = [a == b for a, b in zip(rest["vin_a"], rest["vin_b"], strict=True)]
@@ -93,7 +101,7 @@ def vin_typo_matches(units: DataFrame) -> DataFrame:
         .select("position", "vin_a", F.explode("vins").alias("vin_b")).where((F.col("vin_a") < F.col("vin_b")) & same[0] & same[1])
         .distinct()
     )
-    crashes = units.select("VIN", "CRASH_ID").distinct()
+    crashes = units.select("VIN", "CRASH_ID")
     return (
         pairs.select("*", F.explode(F.array("vin_a", "vin_b")).alias("VIN")).join(crashes, "VIN")
         .groupBy("vin_a", "vin_b", "position").agg(F.count_distinct("CRASH_ID").alias("crashes"))

@@ -1,6 +1,7 @@
 """Reports that compare crashes with each other, over time and between groups: against SQL, brute force and by hand."""
 
 import datetime
+import re
 from itertools import combinations
 
 import numpy as np
@@ -111,3 +112,15 @@ def test_vehicles_of_chosen_days(spark, tmp_path):
     ranges = [(day[0], day[0]), (day[0], day[1]), (day[1], day[3]), (day[3], day[4])]
     got = {(a, b): n for a, b, n in estimates.distinct_vehicles(spark, path, ranges).collect()}
     assert got == dict(zip(ranges, (0, 1, 2, 2)))
+
+
+def test_vins_differing_at_any_position(spark):
+    """Made-up vehicles of odd, even and very short length; positions are told apart only after VINs are dealt out."""
+    vins = ["ABCDEFG", "ABCDEFGH", "Q", ""]
+    vins += [v[:i] + "z" + v[i + 1:] for v in vins for i in range(len(v))]
+    units = spark.createDataFrame([(i, v, "M", 2000) for i, v in enumerate(vins)], "CRASH_ID long, VIN string, VEH_MAKE_ID string, VEH_MOD_YEAR int")
+    found = vehicles_and_people.vin_typo_matches(units)
+    expected = {(a, b, at[0] + 1, 2) for a in vins for b in vins if a < b and len(a) == len(b)
+                and len(at := [i for i, (x, y) in enumerate(zip(a, b)) if x != y]) == 1}
+    assert len(expected) == 16 and set(rows_of(found)) == expected
+    assert not re.search(r"hashpartitioning\([^)]*form#", found._jdf.queryExecution().executedPlan().toString())
