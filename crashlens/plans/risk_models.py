@@ -92,7 +92,11 @@ def _risk(
     rows = person_vehicle_rows(persons, units).where(
         F.col("PRSN_INJRY_SEV_ID").isNotNull() & ~F.col("PRSN_INJRY_SEV_ID").isin(list(S.UNKNOWN_SEVERITIES))
     )
-    labelled = _features(rows.where(positive | negative)).withColumn("label", positive.cast("double"))
+    # Encoders, training and scoring each read these rows, so they are joined once and stored.
+    joined = _features(rows.where(positive | negative)).withColumn("label", positive.cast("double"))
+    stored = run_folder(persons.sparkSession, f"{out}-rows")
+    joined.write.parquet(stored)
+    labelled = persons.sparkSession.read.schema(joined.schema).parquet(stored)
     train = labelled.where(~held_out())
     test = labelled.where(held_out())
     if train.isEmpty() or test.isEmpty():

@@ -54,3 +54,8 @@ def test_model_scores_after_an_observed_write(spark, data_dir, tmp_path):
     write_result(spark.range(3), str(tmp_path / "observed"), "parquet")
     scored = jobs.injury_risk_model(spark, f"{data_dir}/sf0.01")
     assert scored.count() == len(_truth(f"{data_dir}/sf0.01"))
+
+
+def test_fatality_scores_come_from_stored_rows(spark, data_dir):
+    plan = jobs.fatality_risk_model(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
