@@ -30,6 +30,14 @@ def per_key_counts(df: DataFrame, cols: Sequence[str] = (), name: str = "n", key
     return df.groupBy(key, *cols).agg(F.count(F.lit(1)).alias(name))
 
 
+def spread(df: DataFrame, *key: str) -> DataFrame:
+    """``df`` dealt out by ``key`` over all shuffle partitions, for joins of tables with millions of short keys.
+
+    Adaptive execution merges partitions by their compressed size. Sorted ids compress so well that a few tasks would get all rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def combination_count(
     sides: Sequence[tuple[DataFrame, Sequence[str]]],
     by: Sequence[str],

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crashlens import schema as S
-from crashlens.operators.pairs import repeat_rows
+from crashlens.operators.pairs import repeat_rows, spread
 from crashlens.plans.breakdowns import PERSON_KEY, UNIT_KEY
 
 #: Data-dictionary field of columns whose name differs from their field.
@@ -247,13 +247,13 @@ def table_consistency(tables: dict[str, DataFrame], root: str) -> DataFrame:
         rows[name] = tables[name].sparkSession.read.schema(tables[name].select(*columns).schema).parquet(f"{root}/rows/{name}")
 
     failed = {
-        check: rows[table].join(rows[parent].select(*key).distinct(), list(key), "left_anti")
+        check: spread(rows[table], *key).join(spread(rows[parent].select(*key), *key), list(key), "left_anti")
         for check, (table, parent, key) in PARENTS.items()
     }
     killed = F.col("PRSN_INJRY_SEV_ID") == S.KILLED
     failed["persons_death_mismatch"] = rows["persons"].where(killed != (F.col("DEATH_CNT") > 0))
     deaths = rows["persons"].where(killed).select(*PERSON_KEY).distinct().groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_killed"))
-    failed["units_deaths_too_low"] = rows["units"].join(deaths, list(UNIT_KEY)).where("DEATH_CNT < _killed")
+    failed["units_deaths_too_low"] = spread(rows["units"], *UNIT_KEY).join(deaths, list(UNIT_KEY)).where("DEATH_CNT < _killed")
 
     findings = reduce(DataFrame.unionByName, (
         df.select(F.lit(check).alias("check_name"),
