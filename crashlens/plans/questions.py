@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schema as S
 from crashlens.functions.predicates import WHITE_SPACE_CLASS, contains_in_any, damage_level
+from crashlens.operators.pairs import spread
 from crashlens.operators.ranking import sort_ranked, top_k
 from crashlens.plans.breakdowns import PERSON_KEY, UNIT_KEY, distinct_units
 
@@ -54,7 +55,7 @@ def licensed_unit_keys(persons: DataFrame) -> DataFrame:
 def hit_and_run_licensed_units(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Hit-and-run vehicles whose own driver held a valid licence type, each once."""
     hnr = units.where(F.col("VEH_HNR_FL") == S.HIT_AND_RUN_FLAG).select(*UNIT_KEY).distinct()
-    return hnr.join(licensed_unit_keys(persons), list(UNIT_KEY), "left_semi")
+    return spread(hnr, *UNIT_KEY).join(spread(licensed_unit_keys(persons), *UNIT_KEY), list(UNIT_KEY), "left_semi")
 
 
 HIT_AND_RUN_LICENSED_UNITS_SQL = """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.components import component_labels, spread_to_nodes
 from crashlens.plans import analyses as A
+from crashlens.plans.questions import hit_and_run_licensed_units
 
 HOT = 3000
 
@@ -76,3 +77,12 @@ def test_hot_link_is_split(spark, tmp_path):
             else:
                 spark.conf.set(key, value)
     assert sorted(row["count"] for row in sizes) == [1] * 99 + [100_001]
+
+
+def test_joins_of_short_keys_use_all_partitions(spark):
+    """Adaptive execution must not merge the partitions of such joins."""
+    units = spark.createDataFrame([(1, 1, "Y"), (2, 1, "N")], "CRASH_ID long, UNIT_NBR int, VEH_HNR_FL string")
+    persons = spark.createDataFrame([(1, 1, "DRIVER LICENSE")] * 2, "CRASH_ID long, UNIT_NBR int, DRVR_LIC_TYPE_ID string")
+    found = hit_and_run_licensed_units(units, persons)
+    assert [tuple(r) for r in found.collect()] == [(1, 1)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
