@@ -56,6 +56,7 @@ def test_model_scores_after_an_observed_write(spark, data_dir, tmp_path):
     assert scored.count() == len(_truth(f"{data_dir}/sf0.01"))
 
 
-def test_fatality_scores_come_from_stored_rows(spark, data_dir):
-    plan = jobs.fatality_risk_model(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [jobs.fatality_risk_model, jobs.injury_risk_model], ids=lambda job: job.__name__)
+def test_scores_come_from_stored_rows(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
