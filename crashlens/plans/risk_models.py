@@ -40,7 +40,11 @@ MISSING = "<NULL>"
 
 
 def person_vehicle_rows(persons: DataFrame, units: DataFrame) -> DataFrame:
-    """Each distinct person with its own unit's attributes (NULL when the unit is absent)."""
+    """Each distinct person with its own unit's attributes (NULL when the unit is absent).
+
+    Both tables are shuffled once, by unit: repeated rows are removed and rows joined where they are then.
+    """
+    persons, units = (table.repartition(*UNIT_KEY) for table in (persons, units))
     people = distinct_persons(persons, "PRSN_INJRY_SEV_ID", *PERSON_CODES, "PRSN_AGE", "PRSN_BAC_TEST_RSLT")
     vehicles = distinct_units(units, *UNIT_CODES, "VEH_MOD_YEAR")
     return people.join(vehicles, list(UNIT_KEY), "left")

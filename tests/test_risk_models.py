@@ -4,7 +4,8 @@ import pandas as pd
 import pytest
 
 from crashlens import jobs
-from crashlens.plans.risk_models import held_out
+from crashlens.plans.risk_models import held_out, person_vehicle_rows
+from crashlens.sources.tables import CrashDataset
 
 from conftest import duck
 
@@ -60,3 +61,10 @@ def test_model_scores_after_an_observed_write(spark, data_dir, tmp_path):
 def test_scores_come_from_stored_rows(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_rows_are_shuffled_once_per_table(spark, data_dir):
+    tables = CrashDataset(spark, f"{data_dir}/sf0.01")
+    rows = person_vehicle_rows(tables.persons.hint("merge"), tables.units)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
