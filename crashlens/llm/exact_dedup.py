@@ -6,7 +6,8 @@ groups go on, so after the first round little more than the copies is left. Text
 byte to their end, never by a digest.
 
 Runs get longer from round to round, so even very long texts take a few rounds. A round counts groups
-map-side before it shuffles, and stores and numbers those that go on. Joined with the stored groups, the rows of a very
+map-side before it shuffles, and stores and numbers those that go on. A bitmap of their hashes, of bounded size, goes to
+all tasks first, so that hardly any text known to be unique is shuffled. Joined with the stored groups, the rows of a very
 large one can be split over several tasks by adaptive execution. Each round is stored in the shared folder, which also cuts its lineage.
 """
 
@@ -20,6 +21,8 @@ from crashlens.session import run_folder
 
 #: Bytes compared in the first round, and how much longer each further run is.
 FIRST_RUN, GROWTH, LONGEST_RUN = 64, 8, 1 << 20
+#: Bits of the bitmap of groups that go on (4 MiB). With more groups than bits, more unique texts are shuffled.
+GROUP_BITS = 1 << 25
 
 
 def normal_text(text: Column | None = None) -> Column:
@@ -31,6 +34,18 @@ def normal_digest() -> Column:
     return F.sha2(normal_text().cast("binary"), 256).alias("normal_sha256")
 
 
+def _maybe_in(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``rows`` whose group and run may be among ``groups``: all that are, and few others."""
+    bit = F.pmod(F.xxhash64("group", "run"), F.lit(GROUP_BITS))
+    bitmap = groups.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(bit) == F.col("bucket"))
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "bits")
+    )
+
+
 def equal_texts(documents: DataFrame) -> DataFrame:
     """``(doc_id, normal_sha256, keep_id, group_size)`` of every document whose text occurs more than once.
 
@@ -60,7 +75,8 @@ def equal_texts(documents: DataFrame) -> DataFrame:
             .where("group_size > 1").withColumn("next", F.monotonically_increasing_id()).write.parquet(groups)
         )
         rounds.append(f"{folder}/{len(rounds)}")
-        split.join(spark.read.parquet(groups), ["group", "run"]).select(
+        going_on = spark.read.parquet(groups)
+        _maybe_in(split, going_on).join(going_on, ["group", "run"]).select(
             "doc_id", "normal_sha256", "characters", F.col("next").alias("group"), F.col("best.doc_id").alias("keep_id"), "group_size",
             (F.octet_length("run") < run).alias("ended"), "rest",
         ).write.parquet(rounds[-1])

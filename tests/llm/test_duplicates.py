@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.llm import exact_dedup, jobs, line_dedup, near_duplicates
 from crashlens.llm.tables import corpus_table
@@ -46,6 +47,14 @@ def test_texts_that_part_late(spark):
     check_exact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
+def test_unique_texts_are_not_shuffled_to_find_copies(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("group"), F.col("id").cast("string").cast("binary").alias("run"))
+    groups = rows.where("group % 10 = 0")
+    left = exact_dedup._maybe_in(rows, groups)
+    assert left.join(groups, ["group", "run"]).count() == 2_000
+    assert left.count() < 2_100 and left.columns == rows.columns
+
+
 def line_key(line):
     line = line.strip(" \t\n\x0b\f\r")
     return "".join(c.lower() if c.isascii() else c for c in line) if len(line) >= 10 else None
