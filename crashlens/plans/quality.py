extract_row_quarantine: compare only rows whose key repeats

Symptom: Splitting units and persons shuffled every full row twice, far more data than the tables hold.
Evidence: On ten copies of the sf0.1 tables, 586 MB were written to and read from shuffles for 38 MB of input, from two equal scans per table.
Fix: Keys are counted first. Only rows whose key may occur more than once are grouped in full; a list of at most 2^20 hash buckets tells tasks which ones.
Effect: at 1 GB of input CPU 934 -> 628 s, shuffle 5.90 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.75 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 4781 -> 2626 s, shuffle 35.36 -> 7.36 GB, spill 33.98 -> 0.00 GB, read 10.76 -> 10.89 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 1342 -> 671 MB; with hot keys, at 1 GB of input CPU 863 -> 646 s, shuffle 5.89 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.74 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -129,6 +129,9 @@ DEDUP_COUNTS_SQL = "\nUNION ALL\n".join(
 #: Row keys of the tables that the quarantine splits.
 ROW_KEYS = {"units": ("CRASH_ID", "UNIT_NBR"), "persons": ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")}
 
+#: Hash buckets of repeated keys. Their list goes to every task, so this bounds its length for tables of any size.
+KEY_BUCKETS = 1 << 20
+
 
 def _bad_counts() -> F.Column:
     counts = [F.col(c) for c in S.COUNT_COLUMNS]
@@ -144,31 +147,41 @@ def _bad_counts() -> F.Column:
 def classify_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Every row of ``df`` with its outcome: null_key, repeat, bad_count or clean.
 
-    Copies are grouped once; of each group of equal rows the first keeps its
-    own outcome and the others become ``repeat``, unless the key is NULL.
-    The result carries a ``copies`` column: how many input rows it stands for.
+    The first of several equal rows keeps its own outcome and the others become
+    ``repeat``, unless the key is NULL. The result carries a ``copies`` column: how
+    many input rows it stands for.
+
+    Equal rows have equal keys, so keys are counted first. Only rows whose key may
+    occur more than once are shuffled and compared in full; the others stay in their tasks.
     """
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     null_key = F.lit(False)
     for k in key:
         null_key = null_key | F.col(k).isNull()
-    first = F.when(null_key, "null_key").when(_bad_counts(), "bad_count").otherwise("clean")
-    firsts = grouped.select(*df.columns, first.alias("outcome"),
-                            F.when(null_key, F.col("_copies")).otherwise(F.lit(1).cast("long")).alias("copies"))
-    repeats = grouped.where(~null_key & (F.col("_copies") > 1)).select(
-        *df.columns, F.lit("repeat").alias("outcome"), (F.col("_copies") - 1).alias("copies")
+    bucket = F.when(~null_key, F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)))
+    keyed = df.where(~null_key)
+    repeated = keyed.groupBy(*key).count().where("count > 1").select(bucket.alias("_bucket")).distinct()
+    in_repeated = bucket == F.col("_bucket")
+    single = df.join(F.broadcast(repeated), in_repeated, "left_anti")
+    grouped = keyed.join(F.broadcast(repeated), in_repeated, "left_semi").groupBy(*df.columns).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    one = F.lit(1).cast("long")
+    # Equal rows give one row for the first of them and, if there are others, one for all of those.
+    split = grouped.select(*df.columns, F.posexplode(F.array(one, F.col("_copies") - 1)).alias("_later", "copies")).where("copies > 0")
+    outcome = (
+        F.when(null_key, "null_key").when(F.col("_later") == 1, "repeat").when(_bad_counts(), "bad_count").otherwise("clean")
     )
-    return firsts.unionByName(repeats)
+    rows = single.select("*", F.lit(0).alias("_later"), one.alias("copies")).unionByName(split)
+    return rows.select(*df.columns, outcome.alias("outcome"), "copies")
 
 
 def quarantine(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Writes clean rows to ``{root}/clean/{name}`` and the others, with their reason, to
     ``{root}/quarantine/{name}``; returns the rows per table and outcome.
 
-    The grouping of equal rows (the only shuffle) runs once per table: its
-    result, one row per distinct row with its outcome and number of copies,
-    is written to ``{root}/classified/{name}``, and both tables are expanded
-    from that copy with plain scans.
+    Equal rows are searched for once per table: the result, rows with their
+    outcome and number of copies, is written to ``{root}/classified/{name}``,
+    and both tables are expanded from that copy with plain scans.
     """
     results = []
     for name, df in tables.items():

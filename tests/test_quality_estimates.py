@@ -46,6 +46,33 @@ def test_quarantine_outcomes_on_built_rows(spark):
     assert got == {"null_key": 2, "repeat": 3, "bad_count": 2, "clean": 3}
 
 
+@pytest.mark.parametrize("buckets", [1, QA.KEY_BUCKETS])
+def test_rows_sharing_a_key_repeat_only_if_equal(spark, monkeypatch, buckets):
+    monkeypatch.setattr(QA, "KEY_BUCKETS", buckets)
+    cols = "CRASH_ID bigint, UNIT_NBR int, VIN string, INCAP_INJRY_CNT int, NONINCAP_INJRY_CNT int, POSS_INJRY_CNT int, TOT_INJRY_CNT int, DEATH_CNT int"
+    counts = (0, 0, 0, 0, 0)
+    rows = [
+        (1, 1, "A", *counts), (1, 1, "B", *counts), (1, 1, None, *counts), (1, 1, None, *counts),
+        (2, 1, "A", *counts), (2, None, "A", *counts), (None, None, None, *counts), (None, None, None, *counts),
+    ]
+    got = Counter()
+    for r in classify_rows(spark.createDataFrame(rows, cols), ("CRASH_ID", "UNIT_NBR")).collect():
+        got[r.CRASH_ID, r.VIN, r.outcome] += r.copies
+    assert got == {
+        (1, "A", "clean"): 1, (1, "B", "clean"): 1, (1, None, "clean"): 1, (1, None, "repeat"): 1,
+        (2, "A", "clean"): 1, (2, "A", "null_key"): 1, (None, None, "null_key"): 2,
+    }
+    empty = spark.createDataFrame([], cols)
+    assert classify_rows(empty, ("CRASH_ID", "UNIT_NBR")).isEmpty()
+
+
+def test_only_rows_of_repeated_keys_are_shuffled_in_full(spark, sf0001):
+    units = spark.read.parquet(f"{sf0001}/units.parquet")
+    plan = classify_rows(units, QA.ROW_KEYS["units"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("LeftSemi") == 1
+    assert sum("Exchange hashpartitioning" in line and "VIN#" in line for line in plan.splitlines()) == 1
+
+
 def test_approx_distinct_within_five_percent(spark, sf001):
     got = {r.VEH_MAKE_ID: r.crashes_est for r in jobs.approx_distinct_crashes_by_make(spark, sf001).collect()}
     exp = dict(duck(sf001).execute(E.APPROX_DISTINCT_CRASHES_BY_MAKE_SQL).fetchall())
